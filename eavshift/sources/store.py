@@ -89,34 +89,37 @@ class KeyedStore:
 
     With a keyed database connector (``fmt`` such as ``org.apache.spark.sql.cassandra``)
     ``put`` is a plain append, which the store applies as an upsert by primary
-    key. The default Parquet form keeps a base generation plus one generation
-    folder per ``put``; ``read`` resolves each key to its latest generation.
+    key. The default Parquet form is a base table plus one generation folder
+    per ``put``, holding only the records written; ``read`` resolves each key to
+    the record of its latest generation.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, fmt: str = "parquet",
-                 options: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str, base: DataFrame | None = None,
+                 fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self.base = base
         self.fmt = fmt
         self.options = dict(options or {})
-        self._generation = 0
 
     def put(self, records: DataFrame) -> None:
         if self.fmt != "parquet":
             records.write.format(self.fmt).options(**self.options).mode("append").save()
             return
-        self._generation += 1
-        records.write.mode("errorifexists").parquet(f"{self.path}/generation={self._generation:06d}")
+        schema = T.StructType(records.schema.fields + [T.StructField("generation", T.IntegerType())])
+        last = read_optional(self.spark, self.path, schema).agg(F.max("generation")).first()[0]
+        generation = (last or 0) + 1
+        records.write.mode("errorifexists").parquet(f"{self.path}/generation={generation:06d}")
 
     def read(self, schema: T.StructType) -> DataFrame:
         if self.fmt != "parquet":
             return self.spark.read.format(self.fmt).options(**self.options).load()
-        stored = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("generation", T.IntegerType())]))
-        df = stored.parquet(self.path)
+        gen_schema = T.StructType(schema.fields + [T.StructField("generation", T.IntegerType())])
+        layers = read_optional(self.spark, self.path, gen_schema)
+        if self.base is not None:
+            layers = self.base.select(*schema.names, F.lit(0).alias("generation")).unionByName(layers)
         cols = [c for c in schema.names if c != self.key]
-        latest = df.groupBy(self.key).agg(
-            F.max_by(F.struct(*cols), F.col("generation")).alias("r")
-        )
+        latest = layers.groupBy(self.key).agg(F.max_by(F.struct(*cols), F.col("generation")).alias("r"))
         return latest.select(*[F.col(self.key) if c == self.key else F.col(f"r.{c}").alias(c)
                                for c in schema.names])
