@@ -26,34 +26,36 @@ def _norm(v):
         return round(v, 9)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, list):
+        if v and isinstance(v[0], tuple) and len(v[0]) == 2:
+            return tuple(sorted((k, _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
+    try:
+        if v != v:
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
-def rows_of_pdf(pdf):
-    cols = list(pdf.columns)
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return cols, out
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
 
 
 def compare(spark_df, folder: str, sql: str) -> tuple[bool, str]:
-    got_rows = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
-    got_cols = spark_df.columns
-    exp_cols, exp_rows = rows_of_pdf(duck(folder, sql))
-    if list(got_cols) != list(exp_cols):
-        return False, f"columns differ: {got_cols} vs {exp_cols}"
-    key = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
-    g = sorted(got_rows, key=key)
-    e = sorted(exp_rows, key=key)
-    if g != e:
-        gs, es = set(g), set(e)
-        return False, (f"rows differ: {len(g)} vs {len(e)}; only spark {list(gs - es)[:3]}; "
+    got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=_key)
+    pdf = duck(folder, sql)
+    exp = sorted((tuple(_norm(x) for x in rec) for rec in pdf.itertuples(index=False, name=None)), key=_key)
+    if list(spark_df.columns) != list(pdf.columns):
+        return False, f"columns differ: {spark_df.columns} vs {list(pdf.columns)}"
+    if got != exp:
+        gs, es = set(got), set(exp)
+        return False, (f"rows differ: {len(got)} vs {len(exp)}; only spark {list(gs - es)[:3]}; "
                        f"only duckdb {list(es - gs)[:3]}")
-    return True, f"{len(g)} rows match"
+    return True, f"{len(got)} rows match"
