@@ -14,7 +14,7 @@ def duck(folder: str, sql: str):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
@@ -50,10 +50,12 @@ def _key(r):
 
 def compare(spark_df, folder: str, sql: str) -> tuple[bool, str]:
     got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=_key)
-    pdf = duck(folder, sql)
-    exp = sorted((tuple(_norm(x) for x in rec) for rec in pdf.itertuples(index=False, name=None)), key=_key)
-    if list(spark_df.columns) != list(pdf.columns):
-        return False, f"columns differ: {spark_df.columns} vs {list(pdf.columns)}"
+    table = duck(folder, sql)
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    exp = sorted((tuple(_norm(x) for x in rec.values()) for rec in table.to_pylist()), key=_key)
+    if list(spark_df.columns) != list(table.column_names):
+        return False, f"columns differ: {spark_df.columns} vs {table.column_names}"
     if got != exp:
         gs, es = set(got), set(exp)
         return False, (f"rows differ: {len(got)} vs {len(exp)}; only spark {list(gs - es)[:3]}; "
