@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eavshift.operators import audit as A
 from eavshift.operators.progress import latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
+from eavshift.operators.replay import matches_up_to, replay_writes
 from eavshift.operators.resolve import matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
@@ -167,3 +168,33 @@ def review_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 7)
     records = plan_backfill(inputs, "merge", "quarantine").records
     priority = F.xxhash64(F.col("userid"), F.lit(seed))
     return records.withColumn("_p", priority).orderBy("_p", "userid").limit(n).drop("_p")
+
+
+# Replays of the original job ------------------------------------------------------------------------
+
+
+def reference_exact_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles the original per-row writes leave behind, walked in storage order.
+
+    Each matched ID-map row writes one whole record per attribute row of its
+    legacy user; the walk stops at the first undecodable row, keeping the
+    records written before it. Returns the records of the profiles written.
+    """
+    inputs = load_inputs(spark, folder)
+    return replay_writes(inputs.id_map, inputs.attributes, inputs.profiles, inputs.fields).records
+
+
+def reference_counter_resume(spark: SparkSession, folder: str, job: str = "profiles_merge",
+                             counter: int | None = None) -> DataFrame:
+    """The original resume: skip ``counter`` ID-map rows in storage order, then replay the rest.
+
+    The counter counts matches, not rows, so it lags behind after any unmatched
+    row and the resumed walk repeats work. Without an explicit ``counter`` it is
+    the number of matched ID-map rows up to ``job``'s recorded high key.
+    """
+    inputs = load_inputs(spark, folder)
+    if counter is None:
+        high = inputs.marks.where(F.col("job") == F.lit(job)).agg(F.max("high_key")).first()[0]
+        counter = matches_up_to(inputs.id_map, inputs.profiles, high)
+    return replay_writes(inputs.id_map, inputs.attributes, inputs.profiles, inputs.fields,
+                         skip=counter).records
