@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ QUANTILE_ACCURACY = 10_000
 # count of any value is under-estimated by at most 1/(k+1) of its group's rows.
 HEAVY_HITTER_COUNTERS = 1000
 
+# The frequent-values summary runs in Python workers: ship this module's code
+# with it, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, group: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per group, a HyperLogLog++ estimate of distinct non-null ``value``s (mergeable, map-side)."""
