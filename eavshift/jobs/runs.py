@@ -173,7 +173,7 @@ def review_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 7)
 # Replays of the original job ------------------------------------------------------------------------
 
 
-def reference_exact_replay(spark: SparkSession, folder: str) -> DataFrame:
+def replay_original_writes(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles the original per-row writes leave behind, walked in storage order.
 
     Each matched ID-map row writes one whole record per attribute row of its
@@ -184,7 +184,7 @@ def reference_exact_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_writes(inputs.id_map, inputs.attributes, inputs.profiles, inputs.fields).records
 
 
-def reference_counter_resume(spark: SparkSession, folder: str, job: str = "profiles_merge",
+def resume_by_match_counter(spark: SparkSession, folder: str, job: str = "profiles_merge",
                              counter: int | None = None) -> DataFrame:
     """The original resume: skip ``counter`` ID-map rows in storage order, then replay the rest.
 

@@ -2,7 +2,7 @@
 
 A *matched mapping* is a distinct (legacy_id, profile_id) pair of the ID map
 whose profile_id equals a stored key exactly: case and blanks count and a null
-target matches nothing. The reference probed the profile table once per
+target matches nothing. The original job probed the profile table once per
 mapping; here it is one semi-join.
 """
 

@@ -74,12 +74,12 @@ def _got(df):
 
 def test_replay_stops_at_first_bad_row(spark, tmp_path):
     folder, fields, profiles = _setup(spark, tmp_path, bad=True)
-    assert _got(J.reference_exact_replay(spark, folder)) == _walk(fields, profiles)
+    assert _got(J.replay_original_writes(spark, folder)) == _walk(fields, profiles)
 
 
 def test_replay_without_bad_rows(spark, tmp_path):
     folder, fields, profiles = _setup(spark, tmp_path, bad=False)
-    got = _got(J.reference_exact_replay(spark, folder))
+    got = _got(J.replay_original_writes(spark, folder))
     assert got == _walk(fields, profiles, bad=False)
     assert set(got) == {"u1", "u2", "u4"}
 
@@ -87,5 +87,5 @@ def test_replay_without_bad_rows(spark, tmp_path):
 def test_counter_resume_skips_rows_in_storage_order(spark, tmp_path):
     folder, fields, profiles = _setup(spark, tmp_path, bad=False)
     for counter in (0, 1, 2, 4, 6):
-        got = _got(J.reference_counter_resume(spark, folder, counter=counter))
+        got = _got(J.resume_by_match_counter(spark, folder, counter=counter))
         assert got == _walk(fields, profiles, skip=counter, bad=False)
