@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavshift.operators import audit as A
+from eavshift.operators.decode import decode
 from eavshift.operators.progress import latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
 from eavshift.operators.replay import matches_up_to, replay_writes
-from eavshift.operators.resolve import matched_mappings
+from eavshift.operators.resolve import attach_attributes as attach, matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.tables import load_inputs
@@ -151,6 +152,18 @@ def mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     return A.record_differences(last, merge)
 
 
+def value_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rewritten profile and routed name, the legacy id and seq whose value the merge writes."""
+    return A.value_sources(plan_backfill(load_inputs(spark, folder), "merge", "quarantine").state)
+
+
+def unrouted_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per decoded name that fills no profile column: matched rows the backfill drops, and profiles touched."""
+    inputs = load_inputs(spark, folder)
+    matched = matched_mappings(inputs.id_map, inputs.profiles)
+    return A.unrouted_names(decode(attach(matched, inputs.attributes), inputs.fields))
+
+
 def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per rewritten profile: filled columns before and after, gained and lost."""
     inputs = load_inputs(spark, folder)
