@@ -57,7 +57,9 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
     """Running count of distinct changes (by seq) per whole UTC hour of ``changed_at``.
 
     No watermark: a row counts however late it arrives, so the de-duplication
-    state keeps every seq seen (a RocksDB state store holds it on disk).
+    state keeps every seq seen. On large feeds run it with the RocksDB state
+    store provider, which keeps that state on local disk and in the checkpoint
+    rather than in executor memory.
     """
     window_start = F.window("changed_at", "1 hour").start
     return (
