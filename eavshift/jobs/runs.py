@@ -16,10 +16,12 @@ from eavshift.operators import audit as A
 from eavshift.operators.decode import decode
 from eavshift.operators.progress import latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
 from eavshift.operators.replay import matches_up_to, replay_writes
+from eavshift.operators.reshape import last_row_records, merge_records, pivot_and_last
 from eavshift.operators.resolve import attach_attributes as attach, matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.tables import load_inputs
+from eavshift.spec import PROFILE_SPEC
 from eavshift.workspace import new_run_folder
 
 
@@ -126,10 +128,11 @@ def profiles_not_rewritten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_and_last_row(spark: SparkSession, folder: str):
+    """Quarantine-mode records of both modes, built from one aggregation of the profile state."""
     inputs = load_inputs(spark, folder)
-    merge = plan_backfill(inputs, "merge", "quarantine").records
-    last = plan_backfill(inputs, "last_row", "quarantine").records
-    return inputs, merge, last
+    state = plan_backfill(inputs, "merge", "quarantine").state
+    pivot, last = pivot_and_last(state, PROFILE_SPEC.routed_names)
+    return inputs, merge_records(pivot, inputs.profiles), last_row_records(last, inputs.profiles)
 
 
 def backfill_diff(spark: SparkSession, folder: str) -> DataFrame:

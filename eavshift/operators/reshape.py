@@ -38,13 +38,8 @@ def profile_state(state: DataFrame, matched: DataFrame) -> DataFrame:
     return state.join(matched, "legacy_id")
 
 
-def pivot_latest(pstate: DataFrame, names) -> DataFrame:
-    """One row per profile: for each name, the non-null value with the highest (legacy_id, seq).
-
-    ``_touched_seq`` is the highest seq of any decoded row of the profile, used
-    for incremental rebuilds.
-    """
-    aggs = [
+def _pivot_aggs(names) -> list[Column]:
+    return [
         latest(
             "value",
             ["legacy_id", "value_seq"],
@@ -52,12 +47,10 @@ def pivot_latest(pstate: DataFrame, names) -> DataFrame:
         ).alias(name)
         for name in names
     ]
-    return pstate.groupBy("profile_id").agg(*aggs, F.max("last_seq").alias("_touched_seq"))
 
 
-def last_rows(pstate: DataFrame) -> DataFrame:
-    """One row per profile: the decoded row with the highest (legacy_id, seq), whatever its value."""
-    winner = F.max_by(
+def _last_winner() -> Column:
+    return F.max_by(
         F.struct(
             F.col("legacy_id"),
             F.col("last_seq").alias("seq"),
@@ -65,14 +58,39 @@ def last_rows(pstate: DataFrame) -> DataFrame:
             F.col("last_value").alias("value"),
         ),
         F.struct("legacy_id", "last_seq"),
-    )
+    ).alias("_last")
+
+
+LAST_ROW_COLUMNS = ["profile_id", "_last.legacy_id", "_last.seq", "_last.attribute", "_last.value"]
+
+
+def pivot_latest(pstate: DataFrame, names) -> DataFrame:
+    """One row per profile: for each name, the non-null value with the highest (legacy_id, seq).
+
+    ``_touched_seq`` is the highest seq of any decoded row of the profile, used
+    for incremental rebuilds.
+    """
+    return pstate.groupBy("profile_id").agg(*_pivot_aggs(names), F.max("last_seq").alias("_touched_seq"))
+
+
+def last_rows(pstate: DataFrame) -> DataFrame:
+    """One row per profile: the decoded row with the highest (legacy_id, seq), whatever its value."""
     return (
         pstate.groupBy("profile_id")
-        .agg(winner.alias("w"), F.max("last_seq").alias("_touched_seq"))
-        .select("profile_id", "w.legacy_id", "w.seq", "w.attribute", "w.value", "_touched_seq")
+        .agg(_last_winner(), F.max("last_seq").alias("_touched_seq"))
+        .select(*LAST_ROW_COLUMNS, "_touched_seq")
     )
 
 
+def pivot_and_last(pstate: DataFrame, names) -> tuple[DataFrame, DataFrame]:
+    """Both modes' per-profile inputs from one aggregation: (pivot_latest, last_rows) without ``_touched_seq``.
+
+    Comparing the modes needs both; one shuffle of the profile state serves them.
+    """
+    both = pstate.groupBy("profile_id").agg(*_pivot_aggs(names), _last_winner())
+    return both.select("profile_id", *names), both.select(*LAST_ROW_COLUMNS)
+
+
 def _record(profile_cols: dict[str, Column], routed: dict[str, Column], spec: MigrationSpec,
             key: Column) -> list[Column]:
     out = []
