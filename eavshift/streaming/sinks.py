@@ -6,18 +6,23 @@ Two sink shapes:
   committed once through the sink's own log, so a restarted query never writes
   a row twice and a batch reader sees only committed files;
 * a **changelog** for aggregations in update mode: every micro-batch writes the
-  keys it changed to its own ``batch_id=N`` folder, overwriting that folder, so
-  a batch re-run after a failure replaces rather than doubles its output. The
-  current table is each key's row from its highest batch id (merge on read).
+  keys it changed to a new ``batch_id=N/attempt=...`` folder. A batch re-run
+  after a failure restores the same state from the checkpoint and writes the
+  same rows again, so attempts of one batch never disagree and nothing is ever
+  overwritten or removed. The current table is each key's row from its highest
+  batch id (merge on read).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_ID = "batch_id"
+ATTEMPT = "attempt"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> None:
@@ -40,10 +45,11 @@ def append_table(stream: DataFrame, path: str) -> DataStreamWriter:
 
 
 def changelog(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Write each micro-batch's updated keys to ``path/batch_id=N`` (update mode)."""
+    """Write each micro-batch's updated keys to a new ``path/batch_id=N/attempt=...`` folder (update mode)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{path}/{BATCH_ID}={batch_id}/{ATTEMPT}={attempt}")
 
     return stream.writeStream.outputMode("update").foreachBatch(write_batch)
 
@@ -55,6 +61,6 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     into one task.
     """
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_ID]
+    values = [c for c in log.columns if c not in keys and c not in (BATCH_ID, ATTEMPT)]
     latest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
