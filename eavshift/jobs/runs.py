@@ -90,11 +90,18 @@ def offset_scan(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return skip_first(rows, order, n)
 
 
-def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per matched mapping: attribute rows found, rows decoded and whether the profile is rewritten."""
+def migration_audit(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
+    """Per matched mapping: attribute rows found, rows decoded and whether the profile is rewritten.
+
+    Written as ``{snapshot}.audit`` next to the snapshot it explains (a fresh run
+    folder when none is given) and returned as read back.
+    """
     inputs = load_inputs(spark, folder)
     matched = matched_mappings(inputs.id_map, inputs.profiles)
-    return A.mapping_audit(matched, A.rows_per_user(inputs.attributes, inputs.fields))
+    path = f"{snapshot or new_run_folder(spark, 'migration_audit') + '/snapshot'}.audit"
+    A.mapping_audit(matched, A.rows_per_user(inputs.attributes, inputs.fields)).write.mode(
+        "errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def migration_summary(spark: SparkSession, folder: str) -> DataFrame:
