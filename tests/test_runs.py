@@ -57,3 +57,24 @@ def test_batches_equal_one_run(spark, odd, tmp_path):
     assert ok, msg
     ledger = ProgressLedger(spark, str(tmp_path / "batched" / "ledger")).read().collect()
     assert len(ledger) >= 2 and all(r["snapshot"] for r in ledger)
+
+
+def test_keyed_store_replaces_by_key_and_reruns_change_nothing(spark, tmp_path):
+    import rows as R
+    from pyspark.sql import functions as F
+
+    from eavshift.plans.backfill import plan_backfill
+    from eavshift.sources.store import KeyedStore
+    from eavshift.spec import PROFILE_SCHEMA
+
+    inputs = R.inputs(spark)
+    records = plan_backfill(inputs, "merge").records
+    store = KeyedStore(spark, str(tmp_path / "store"), "userid", base=inputs.profiles)
+    store.put(records)
+    once = sorted(map(tuple, store.read(PROFILE_SCHEMA).collect()), key=str)
+    store.put(records)
+    assert sorted(map(tuple, store.read(PROFILE_SCHEMA).collect()), key=str) == once
+    store.put(records.where(F.col("userid") == "u1").withColumn("title", F.lit("Sir")))
+    got = {r["userid"]: r for r in store.read(PROFILE_SCHEMA).collect()}
+    assert got["u1"]["title"] == "Sir" and len(got) == len(once)
+    assert got["u3"]["biography"] == "kept"       # never written: the stored row stays
