@@ -6,11 +6,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+import rows as R
 import sqlcheck
 from eavshift.jobs import runs as J
 from eavshift.operators.decode import UnknownFieldError
-from eavshift.sources.store import ProgressLedger
+from eavshift.plans.backfill import plan_backfill
+from eavshift.sources.store import KeyedStore, ProgressLedger
+from eavshift.spec import PROFILE_SCHEMA
 
 UPSERT_SQL = (Path(J.__file__).resolve().parent / "upsert_snapshot.sql").read_text()
 
@@ -60,13 +64,6 @@ def test_batches_equal_one_run(spark, odd, tmp_path):
 
 
 def test_keyed_store_replaces_by_key_and_reruns_change_nothing(spark, tmp_path):
-    import rows as R
-    from pyspark.sql import functions as F
-
-    from eavshift.plans.backfill import plan_backfill
-    from eavshift.sources.store import KeyedStore
-    from eavshift.spec import PROFILE_SCHEMA
-
     inputs = R.inputs(spark)
     records = plan_backfill(inputs, "merge").records
     store = KeyedStore(spark, str(tmp_path / "store"), "userid", base=inputs.profiles)
