@@ -63,9 +63,14 @@ def rejected_rows(attributes: DataFrame, fields: DataFrame, matched: DataFrame)
     )
 
 
-def check_no_rejected(rejected: DataFrame) -> None:
-    """Raise :class:`UnknownFieldError` when any row is set aside; one bounded action."""
-    sample = rejected.limit(5).collect()
+def check_no_rejected(attributes: DataFrame, fields: DataFrame, matched: DataFrame) -> None:
+    """Raise :class:`UnknownFieldError` when any matched user's row would be set aside.
+
+    One bounded action over the three id columns only: the value column, the
+    widest, is not read, and no de-duplication is needed to prove absence.
+    """
+    ids = attributes.select("legacy_id", "fieldid", "seq").where(F.col("legacy_id").isNotNull())
+    sample = undecodable(ids, fields).join(matched.select("legacy_id"), "legacy_id", "left_semi").limit(5).collect()
     if sample:
         shown = ", ".join(f"(legacy_id={r['legacy_id']}, fieldid={r['fieldid']}, seq={r['seq']})" for r in sample)
         raise UnknownFieldError(
@@ -101,7 +106,7 @@ def plan_backfill(
         attributes = attributes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
     rejected = rejected_rows(attributes, inputs.fields, matched)
     if on_unknown == "fail":
-        check_no_rejected(rejected)
+        check_no_rejected(attributes, inputs.fields, matched)
 
     rows = attributes.select("legacy_id", "fieldid", "value", "seq").where(F.col("legacy_id").isNotNull())
     pstate = profile_state(attribute_state(decode(rows, inputs.fields)), matched)
