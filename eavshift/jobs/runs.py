@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavshift.operators import audit as A
-from eavshift.operators.decode import decode
 from eavshift.operators.progress import latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
 from eavshift.operators.replay import matches_up_to, replay_writes
 from eavshift.operators.reshape import last_row_records, merge_records, pivot_and_last
-from eavshift.operators.resolve import attach_attributes as attach, matched_mappings
+from eavshift.operators.quality import decoded_rows
+from eavshift.operators.resolve import matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.tables import load_inputs
@@ -171,7 +171,9 @@ def unrouted_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per decoded name that fills no profile column: matched rows the backfill drops, and profiles touched."""
     inputs = load_inputs(spark, folder)
     matched = matched_mappings(inputs.id_map, inputs.profiles)
-    return A.unrouted_names(decode(attach(matched, inputs.attributes), inputs.fields))
+    flagged = inputs.attributes.withColumn("_has_value", F.col("value").isNotNull())
+    decoded = decoded_rows(flagged, inputs.fields, ("legacy_id", "fieldid", "seq", "_has_value"))
+    return A.unrouted_names(decoded, matched)
 
 
 def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
