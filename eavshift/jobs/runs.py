@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavshift.operators import audit as A
-from eavshift.operators.progress import latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
+from eavshift.operators.progress import key_range_batches, latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
 from eavshift.operators.replay import matches_up_to, replay_writes
 from eavshift.operators.reshape import last_row_records, merge_records, pivot_and_last
-from eavshift.operators.quality import decoded_rows
+from eavshift.operators.quality import decoded_rows, unique_rows
 from eavshift.operators.resolve import matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
@@ -66,6 +66,12 @@ def batched_backfill(spark: SparkSession, folder: str, width: int = 1_000_000_00
     return R.batched(load_inputs(spark, folder), out, width, ledger_path=ledger_path)
 
 
+def batch_plan(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:
+    """Legacy-id ranges holding about equal numbers of distinct attribute rows, to size batched runs."""
+    rows = unique_rows(load_inputs(spark, folder).attributes, ("legacy_id", "seq"))
+    return key_range_batches(rows, "legacy_id", batches)
+
+
 def progress_ledger(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
     """Per batch of ``width`` legacy ids: high key, mapped rows, matches and running matches."""
     inputs = load_inputs(spark, folder)

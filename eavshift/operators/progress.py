@@ -137,3 +137,38 @@ def skip_first(df: DataFrame, order: list[Column], n: int) -> DataFrame:
         .where(rank >= F.lit(n))
         .drop("_p", "_start", "_mid")
     )
+
+
+# Accuracy of the quantile sketch that places batch boundaries: rank error at most 1/accuracy.
+BOUNDARY_ACCURACY = 10_000
+
+
+def key_range_batches(rows: DataFrame, key: str = "legacy_id", batches: int = 10,
+                      accuracy: int = BOUNDARY_ACCURACY) -> DataFrame:
+    """Cut ``key`` into at most ``batches`` ascending ranges holding about equal numbers of ``rows``.
+
+    Boundaries are approximate quantiles of ``key`` over the rows (one
+    mergeable sketch, at most ``batches - 1`` values reach the driver); the
+    per-batch figures are exact. A key is never split, so a key holding many
+    rows makes its batch larger rather than being cut. Returns batch, low_key,
+    high_key, keys and rows, with batch numbers counting from 0 without gaps.
+    """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
+    keyed = rows.where(F.col(key).isNotNull())
+    quantiles = [i / batches for i in range(1, batches)]
+    cuts = []
+    if quantiles:
+        found = keyed.agg(F.percentile_approx(F.col(key), quantiles, accuracy)).first()[0]
+        cuts = sorted(set(found or []))
+    per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    batch = F.lit(0)
+    for cut in cuts:
+        batch = batch + (F.col(key) > F.lit(cut)).cast("int")
+    ranges = per_key.withColumn("_b", batch).groupBy("_b").agg(
+        F.min(key).alias("low_key"), F.max(key).alias("high_key"),
+        F.count(F.lit(1)).cast("bigint").alias("keys"), F.sum("_n").cast("bigint").alias("rows"),
+    )
+    numbered = Window.orderBy("_b")
+    return ranges.select((F.row_number().over(numbered) - 1).cast("bigint").alias("batch"),
+                         "low_key", "high_key", "keys", "rows")
