@@ -1,55 +1,71 @@
-"""Connected components of the ID map's bipartite graph of legacy ids and profile ids."""
+"""Connected components, and the clusters of the ID map's graph of legacy ids and profile ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eavshift.workspace import shared_root
 
-class NotConvergedError(RuntimeError):
-    """Label propagation did not reach a fixed point within the allowed rounds."""
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """One large-star then one small-star step over distinct edges (u, v) with u > v.
+
+    The large star links every larger neighbour of a node to the node's
+    smallest neighbour; the small star does the same for the smaller
+    neighbours and the node itself. Neither changes the components.
+    """
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+    return (
+        large.join(lowest, "u")
+        .where("v > m")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .unionByName(lowest.select("u", F.col("m").alias("v")))
+        .distinct()
+    )
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(l, label) for every legacy node ``l`` of ``edges(l, p)``; label is the smallest l of its component.
 
-    Min-label propagation alternates legacy -> profile -> legacy, then jumps
-    each label to its own label (pointer jumping), which halves the remaining
-    distance per round. Each round's labels are checkpointed to the shared
-    folder to cut the lineage, and one count per round detects the fixed
-    point. Reaching ``max_rounds`` raises rather than returning a partial
-    answer.
+def components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges(a, b)``; label is the smallest node it is connected to.
+
+    Alternates large-star and small-star steps until the edges no longer
+    change, which takes a number of rounds that grows with the logarithm of
+    the data, whatever the length of the chains. Each round's edges are
+    checkpointed to the shared folder. Node ids are integers; edges may
+    repeat, point both ways, or link a node to itself.
     """
-    labels = edges.select("l").distinct().withColumn("label", F.col("l")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_profile = edges.join(labels, "l").groupBy("p").agg(F.min("label").alias("plabel"))
-        spread = edges.join(by_profile, "p").groupBy("l").agg(F.min("plabel").alias("label"))
-        hop = spread.select(F.col("l").alias("_via"), F.col("label").alias("_hop"))
-        jumped = (
-            spread.join(hop, F.col("label") == F.col("_via"), "left")
-            .select("l", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        moved = (
-            jumped.alias("n").join(labels.alias("o"), "l")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if moved == 0:
-            return labels
-    raise NotConvergedError(f"components did not converge in {max_rounds} rounds")
+    shared_root(edges.sparkSession)
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current = (
+        edges.where("a <> b")
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    mark = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))]
+    seen = None
+    while (state := current.agg(*mark).first()) != seen:
+        seen = state
+        current = _stars(current).checkpoint()
+    return nodes.join(current, nodes.node == current.u, "left").select(
+        "node", F.coalesce("v", "node").alias("label"))
 
 
-def mapping_clusters(id_map: DataFrame, profiles: DataFrame, key: str = "userid", max_rounds: int = 100) -> DataFrame:
+def mapping_clusters(id_map: DataFrame, profiles: DataFrame, key: str = "userid") -> DataFrame:
     """Per legacy id with a non-null target: its cluster and the cluster's sizes."""
+    shared_root(id_map.sparkSession)
     edges = (
         id_map.where(F.col("legacy_id").isNotNull() & F.col("profile_id").isNotNull())
         .select(F.col("legacy_id").alias("l"), F.col("profile_id").alias("p"))
         .distinct()
+        .checkpoint()
     )
-    labels = component_labels(edges, max_rounds)
+    # legacy ids that share a profile are linked to the smallest of them
+    lowest = edges.groupBy("p").agg(F.min("l").alias("b"))
+    labels = components(edges.join(lowest, "p").select(F.col("l").alias("a"), "b")).withColumnRenamed("node", "l")
     existing = profiles.select(F.col(key).alias("p"), F.lit(True).alias("_exists"))
     profile_nodes = (
         edges.join(labels, "l")

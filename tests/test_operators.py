@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eavshift.operators.graph import component_labels
+from eavshift.operators.graph import components
 from eavshift.operators.progress import running_sum, skip_first
 from eavshift.operators.replay import storage_position
 from eavshift.operators.sequence import next_order, prior_max
@@ -60,10 +60,12 @@ def test_skip_first_over_several_partitions(spark, n):
     assert got == want
 
 
-def test_component_labels_against_union_find(spark):
-    # a long chain needs several rounds; a star shares one profile; one pair stands alone
-    edges = [(i, f"p{i}") for i in range(1, 12)] + [(i + 1, f"p{i}") for i in range(1, 11)]
-    edges += [(20, "hub"), (21, "hub"), (22, "hub"), (30, "solo")]
+def test_components_against_union_find(spark):
+    # stars, a pair, a self-link, repeated and reversed edges
+    edges = [(20, 25), (21, 25), (25, 22), (22, 25), (30, 30), (41, 40), (41, 40), (7, 22)]
+    # a 300-node chain whose smallest id is at one end while the others descend away from it
+    chain = [1000, *range(1300, 1001, -1)]
+    edges += list(zip(chain, chain[1:]))
     parent = {}
 
     def find(x):
@@ -72,16 +74,12 @@ def test_component_labels_against_union_find(spark):
             x = parent[x]
         return x
 
-    for legacy, profile in edges:
-        a, b = find(("l", legacy)), find(("p", profile))
-        parent[a] = b
-    groups = {}
-    for legacy, _ in edges:
-        groups.setdefault(find(("l", legacy)), set()).add(legacy)
-    want = {legacy: min(members) for members in groups.values() for legacy in members}
-    df = spark.createDataFrame(edges, "l long, p string")
-    got = {r["l"]: r["label"] for r in component_labels(df).collect()}
-    assert got == want
+    for a, b in edges:
+        a, b = sorted((find(a), find(b)))
+        parent[b] = a
+    want = {x: find(x) for x in parent}
+    got = components(spark.createDataFrame(edges, "a long, b long"))
+    assert {r["node"]: r["label"] for r in got.collect()} == want
 
 
 def test_storage_position_follows_files_then_rows(spark, tmp_path):
