@@ -1,0 +1,14 @@
+"""Intermediate tables, written once to the shared folder and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from eavshift.workspace import new_run_folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in a fresh folder, so later steps neither recompute it nor need its executors."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
