@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eavshift.llm.mixing import mix_sources
 from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import BASE_KINDS, find_personal_data
+from eavshift.llm.repeats import remove_repeats
 from eavshift.llm.url_rules import judge_urls
 
 URL_RULES = [
@@ -48,3 +49,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
