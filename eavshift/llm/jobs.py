@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eavshift.llm.backoff import score_texts
+from eavshift.llm.decontaminate import find_leaks
+from eavshift.llm.language import identify_language, learn_languages
 from eavshift.llm.mixing import mix_sources
 from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import BASE_KINDS, find_personal_data
+from eavshift.llm.quality import fit_quality, score_quality
 from eavshift.llm.repeats import remove_repeats
 from eavshift.llm.url_rules import judge_urls
 
@@ -21,6 +25,38 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+GOOD = 0.7
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned from the labels of three quarters of the documents; the rest is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality").where(f"not {HELD_OUT}")
+    return score_quality(docs, fit_quality(docs.join(labels, "doc_id"))).select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with its place and the number of edits."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return find_leaks(docs, _table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents; the rest is held out."""
+    docs = _table(spark, folder, "documents")
+    model = learn_languages(docs.where(f"not {HELD_OUT}").select("text", "lang"))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document is predicted by the word pairs of all others."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data: counts per kind, all spans, and a digest of the basic kinds' spans."""
     found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -24,27 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavshift.llm.tables import written
-from eavshift.llm.text import chunks, mix, powers, utf8
+from eavshift.llm.text import RunHashes, chunks, mix, utf8
 
 GRAM = 100
 CHUNK = 2 << 20
 BROADCAST_ROWS = 1_000_000  # 24 MB of spans
-_BASE = 0x9E3779B97F4A7C15
 _CODE = np.random.RandomState(11).permutation(256).astype(np.uint64) * np.uint64(0xA0761D6478BD642F) + np.uint64(1)
 
 
-class _Hashes:
-    """Hashes of any stretch of a byte array, from one running sum."""
-
-    def __init__(self, data: np.ndarray) -> None:
-        self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODE[data] * powers(_BASE, len(data)), out=self.total[1:])
-        self.inverse = powers(pow(_BASE, -1, 2**64), len(data) + 1)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.total[end] - self.total[start]) * self.inverse[start])
-
-
 def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` grams the place of its smallest, the first of equals."""
     bits = np.uint64(max(len(grams), 2).bit_length())
@@ -63,11 +50,10 @@ def _stretches(part: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     data, first = utf8(part["text"])
     starts = np.zeros(0, np.int64)
     if len(data) >= length:
-        hashes = _Hashes(data)
-        at = np.arange(len(data) - gram + 1)
-        grams = hashes.of(at, at + gram)
+        hashes = RunHashes(_CODE[data])
+        grams = hashes.all_of(gram)
         anchor = _anchors(grams, length - gram + 1)
-        at = at[:len(anchor)]
+        at = np.arange(len(anchor))
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(anchor)]
         inside = at + length <= first[text + 1]
         new = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]
@@ -141,7 +127,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = GRAM) -> Data
                 start, n, copies, text = _flat(part["spans"])
                 at, text = _spread(start + first[text], n), np.repeat(text, n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_Hashes(data).of(at, at + length).view(np.int64)), pa.array(part["key"].to_numpy()[text]),
+                    [pa.array(RunHashes(_CODE[data]).of(at, at + length).view(np.int64)), pa.array(part["key"].to_numpy()[text]),
                      pa.array(at - first[text]), pa.array(np.repeat(copies, n))], ["string", "key", "start", "copies"])
 
     each = (

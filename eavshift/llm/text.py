@@ -8,6 +8,7 @@ only on the bytes, so they agree between tasks, runs and machines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,35 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n-1), modulo 2**64."""
+@lru_cache(maxsize=8)
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """base**0 to base**(n-1), modulo 2**64."""
+    return _powers(base, 1 << max(n - 1, 1).bit_length())[:n]
+
+
+class RunHashes:
+    """Hashes of any run of an array of unsigned 64-bit codes, from one running sum."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * powers(_BASE, len(codes)), out=self.total[1:])
+        self.inverse = powers(_INVERSE, len(codes) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.inverse[start])
+
+    def all_of(self, size: int) -> np.ndarray:
+        """The hashes of all runs of ``size`` codes."""
+        n = max(len(self.total) - size, 0)
+        return mix((self.total[size:] - self.total[:n]) * self.inverse[:n])
+
+
 def chunks(batch: pa.RecordBatch, column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``most`` bytes each; one longer text stands alone."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
@@ -70,9 +93,7 @@ def words(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts[cuts] = letter[1:-1][cuts]
     ends[cuts - 1] = letter[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * powers(_BASE, n), out=total[1:])
-    hashes = mix((total[ends + 1] - total[starts]) * powers(_INVERSE, n)[starts])
+    hashes = RunHashes(_BYTE_CODE[data]).of(starts, ends + 1)
     return hashes, np.searchsorted(starts, first)
 
 
