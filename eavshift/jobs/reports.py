@@ -16,6 +16,7 @@ from eavshift.operators import mapping as M
 from eavshift.operators import quality as Q
 from eavshift.operators.conflicts import conflicting_values, title_conflicts
 from eavshift.operators.decode import with_rejection_reason
+from eavshift.operators.decode import decode
 from eavshift.operators.graph import mapping_clusters as clusters
 from eavshift.operators.resolve import lookup_attributes, lookup_profile, matched_mappings
 from eavshift.operators.upsert import upsert_by_key
@@ -167,7 +168,8 @@ def duplicate_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_attributes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The attribute table with repeated deliveries removed, written as a new table."""
     out = out or new_run_folder(spark, "dedupe_attributes")
-    Q.unique_rows(load_inputs(spark, folder).attributes).write.mode("errorifexists").parquet(f"{out}/attributes")
+    rows = load_inputs(spark, folder).attributes.select(*Q.ROW).distinct()
+    rows.write.mode("errorifexists").parquet(f"{out}/attributes")
     return spark.read.parquet(f"{out}/attributes")
 
 
@@ -193,8 +195,8 @@ def conflicting_attribute_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per profile and attribute name where legacy rows disagree: distinct values and the kept one."""
     inputs = load_inputs(spark, folder)
     matched = matched_mappings(inputs.id_map, inputs.profiles)
-    decoded = Q.decoded_rows(inputs.attributes.where(F.col("legacy_id").isNotNull()), inputs.fields,
-                             ("legacy_id", "fieldid", "value", "seq"))
+    rows = inputs.attributes.select("legacy_id", "fieldid", "value", "seq").where(F.col("legacy_id").isNotNull())
+    decoded = decode(rows, inputs.fields)  # copies do not change a maximum
     return conflicting_values(decoded, matched)
 
 
@@ -248,15 +250,10 @@ def unknown_field_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Approximate profiles ------------------------------------------------------------------------
 
 
-def _named_values(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = load_inputs(spark, folder)
-    return Q.decoded_rows(inputs.attributes, inputs.fields, ("legacy_id", "fieldid", "value", "seq"))
-
-
 def approx_field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per attribute name, an estimate of the legacy users with a non-null value (1% RSD sketch)."""
+    """Per attribute name, an estimate of the legacy users with a non-null value (1% RSD sketch; copies do not count)."""
     inputs = load_inputs(spark, folder)
-    rows = _named_values(spark, folder).select(
+    rows = decode(inputs.attributes.select("legacy_id", "fieldid", "value"), inputs.fields).select(
         "attribute", F.when(F.col("value").isNotNull(), F.col("legacy_id")).alias("_user")
     )
     est = AP.approx_distinct(rows, "attribute", "_user", "users_estimate")
@@ -267,7 +264,8 @@ def approx_field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_values_per_field(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute name with a value, an estimate of its distinct non-null values."""
-    rows = _named_values(spark, folder).where(F.col("value").isNotNull())
+    inputs = load_inputs(spark, folder)
+    rows = decode(inputs.attributes.select("fieldid", "value").where(F.col("value").isNotNull()), inputs.fields)
     return AP.approx_distinct(rows, "attribute", "value", "distinct_estimate")
 
 
@@ -283,5 +281,6 @@ def approx_rows_per_user_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute name, the values with at least about 1% of its non-null rows, approximately counted."""
-    rows = _named_values(spark, folder).where(F.col("value").isNotNull())
+    inputs = load_inputs(spark, folder)
+    rows = Q.decoded_rows(inputs.attributes.where(F.col("value").isNotNull()), inputs.fields, ("fieldid", "value", "seq"))
     return AP.frequent_values(rows, "attribute", "value")

@@ -20,6 +20,7 @@ from eavshift.operators.quality import decoded_rows, unique_rows
 from eavshift.operators.resolve import matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
+from eavshift.sources.store import ProgressLedger, write_snapshot
 from eavshift.sources.tables import load_inputs
 from eavshift.spec import PROFILE_SPEC
 from eavshift.workspace import new_run_folder
@@ -72,10 +73,17 @@ def batch_plan(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame
     return key_range_batches(rows, "legacy_id", batches)
 
 
-def progress_ledger(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
-    """Per batch of ``width`` legacy ids: high key, mapped rows, matches and running matches."""
+def progress_ledger(spark: SparkSession, folder: str, width: int = 100, out: str | None = None,
+                    ledger_path: str | None = None) -> DataFrame:
+    """Per batch of ``width`` legacy ids: high key, mapped rows, matches and running matches.
+
+    The report is written first; then each batch gets a row in the ledger.
+    """
     inputs = load_inputs(spark, folder)
-    return progress_by_batch(inputs.id_map, inputs.profiles, width)
+    out = out or new_run_folder(spark, "progress_ledger")
+    report = write_snapshot(progress_by_batch(inputs.id_map, inputs.profiles, width), f"{out}/progress")
+    ProgressLedger(spark, ledger_path or f"{out}/ledger").append_batches("progress", report, f"{out}/progress")
+    return report
 
 
 def latest_checkpoint(spark: SparkSession, folder: str) -> DataFrame:

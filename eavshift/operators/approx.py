@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.functions.sizing import broadcast_if_small
-
 # Relative standard deviation of the HyperLogLog++ distinct counts: 1%, so an
 # error of 5% is five standard deviations away.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
-# Counters kept per group and partition by the frequent-values summary; the
-# count of any value is under-estimated by at most 1/(k+1) of its group's rows.
-HEAVY_HITTER_COUNTERS = 1000
-
-# The frequent-values summary runs in Python workers: ship this module's code
-# with it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Counters of the frequent-items sketch kept per group.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -42,56 +31,20 @@ def approx_quantiles(values: DataFrame, column: str, quantiles: list[float],
     )
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction per group: subtract each group's (k+1)-th largest count, keep positives."""
-    if counts.empty:
-        return counts
-    parts = []
-    for _, s in counts.groupby(level=0, sort=False):
-        if len(s) > k:
-            cut = s.nlargest(k + 1).iloc[-1]
-            s = s - cut
-            s = s[s > 0]
-        parts.append(s)
-    return pd.concat(parts) if parts else counts
-
-
-def _summaries(k: int, group: str, value: str):
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            pdf = pdf[pdf[value].notna()]
-            if pdf.empty:
-                continue
-            batch = pdf.groupby([group, value], sort=False).size()
-            acc = batch if acc.empty else acc.add(batch, fill_value=0)
-            acc = _reduce_counters(acc.astype("int64"), k)
-        if not acc.empty:
-            out = acc.reset_index()
-            out.columns = [group, value, "_est"]
-            yield out
-
-    return summarize
-
-
-def frequent_values(df: DataFrame, group: str, value: str, report_share: float = 0.0075,
-                    k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def frequent_values(df: DataFrame, group: str, value: str, report_share: float = 0.0075) -> DataFrame:
     """Per group, the values holding at least ``report_share`` of its non-null rows, approximately.
 
-    Each partition keeps a Misra-Gries summary of at most ``k`` counters per
-    group (pandas over Arrow batches), so only ``k`` rows per group and
-    partition are shuffled instead of every distinct value. Summed summaries
-    under-count any value by at most 1/(k+1) of its group's rows; with the
-    defaults, every value with 1% of the rows is reported, none with under
-    0.5% is, and each estimate is within 0.1% of the group's rows.
+    One aggregation keeps a frequent-items sketch and a row count per group.
+    With TRACKED_ITEMS counters an estimate is off by well under 0.1% of the
+    group's rows, so every value with 1% of them is reported and none with
+    under 0.5% is.
     """
-    rows = df.select(F.col(group).cast("string").alias(group), F.col(value).cast("string").alias(value))
-    schema = f"`{group}` string, `{value}` string, _est long"
-    summaries = rows.mapInPandas(_summaries(k, group, value), schema)
-    totals = rows.where(F.col(value).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    merged = summaries.groupBy(group, value).agg(F.sum("_est").alias("rows_estimate"))
+    most = int(1 / report_share) + 1
     return (
-        merged.join(broadcast_if_small(totals), group)
-        .where(F.col("rows_estimate") >= F.col("_n") * F.lit(report_share))
-        .select(group, value, F.col("rows_estimate").cast("bigint"))
+        df.where(F.col(value).isNotNull())
+        .groupBy(group)
+        .agg(F.expr(f"approx_top_k(`{value}`, {most}, {TRACKED_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+        .select(group, "_n", F.explode("_top").alias("_t"))
+        .where(F.col("_t.count") >= F.col("_n") * report_share)
+        .select(group, F.col("_t.item").alias(value), F.col("_t.count").cast("bigint").alias("rows_estimate"))
     )

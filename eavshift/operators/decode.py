@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.functions.sizing import broadcast_if_small
 
 
 class UnknownFieldError(RuntimeError):
@@ -13,8 +12,8 @@ class UnknownFieldError(RuntimeError):
 
 
 def dictionary(fields: DataFrame) -> DataFrame:
-    """(fieldid, attribute), marked for broadcast after a size check."""
-    return broadcast_if_small(fields.select("fieldid", "attribute").where(F.col("fieldid").isNotNull()))
+    """(fieldid, attribute), small enough for Spark to broadcast by itself."""
+    return fields.select("fieldid", "attribute").where(F.col("fieldid").isNotNull())
 
 
 def decode(rows: DataFrame, fields: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def undecodable(rows: DataFrame, fields: DataFrame) -> DataFrame:
 
 def with_rejection_reason(attributes: DataFrame, fields: DataFrame) -> DataFrame:
     """Distinct rows that cannot be migrated, each with the first check it fails."""
-    rows = attributes.select("legacy_id", "fieldid", "value", "seq").distinct()
+    rows = attributes.select("legacy_id", "fieldid", "value", "seq")
     known = dictionary(fields).select("fieldid", F.lit(True).alias("_known"))
     reason = (
         F.when(F.col("legacy_id").isNull(), F.lit("null_legacy_id"))
@@ -44,6 +43,7 @@ def with_rejection_reason(attributes: DataFrame, fields: DataFrame) -> DataFrame
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("legacy_id", "fieldid", "value", "seq", "reason")
+        .distinct()
     )
 
 

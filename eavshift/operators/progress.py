@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavshift.functions.sizing import broadcast_if_small
 from eavshift.operators.resolve import matched_mappings
 
 # Batches per block in the two-level running sum.
@@ -133,7 +132,7 @@ def skip_first(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     rank = F.col("_start") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     return (
         numbered.withColumn("_p", part)
-        .join(broadcast_if_small(starts), "_p")
+        .join(starts, "_p")
         .where(rank >= F.lit(n))
         .drop("_p", "_start", "_mid")
     )

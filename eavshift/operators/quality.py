@@ -41,8 +41,9 @@ def duplicates(attributes: DataFrame) -> DataFrame:
 
 def fill_rates(attributes: DataFrame, fields: DataFrame) -> DataFrame:
     """Per attribute name (all of them, zeros included): rows, null values and users with a value."""
-    rows = decoded_rows(attributes, fields)
-    has_value = F.col("value").isNotNull()
+    flagged = attributes.withColumn("_has_value", F.col("value").isNotNull())
+    rows = decoded_rows(flagged, fields, ("legacy_id", "fieldid", "seq", "_has_value"))
+    has_value = F.col("_has_value")
     per_name = rows.groupBy("attribute").agg(
         F.count(F.lit(1)).alias("rows_total"),
         count_where(~has_value).alias("null_values"),
@@ -141,7 +142,7 @@ def value_history(attributes: DataFrame, fields: DataFrame) -> DataFrame:
 
 def unknown_summary(attributes: DataFrame, fields: DataFrame) -> DataFrame:
     """Per null or unknown field id: rows, users, null values, first and last change."""
-    rows = undecodable(unique_rows(attributes), fields)
+    rows = unique_rows(undecodable(attributes, fields))
     return rows.groupBy("fieldid").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("legacy_id").cast("bigint").alias("users"),

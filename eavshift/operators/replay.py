@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavshift.functions.sizing import broadcast_if_small
 from eavshift.operators.decode import dictionary
 from eavshift.operators.reshape import last_row_records
 from eavshift.spec import PROFILE_SPEC, MigrationSpec
@@ -38,7 +37,7 @@ def storage_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     return (
-        rows.join(broadcast_if_small(starts), "_file")
+        rows.join(starts, "_file")
         .withColumn(name, (F.col("_start") + F.col("_row")).cast("bigint"))
         .drop("_file", "_row", "_start")
     )

@@ -86,14 +86,12 @@ def plan_backfill(
     spec: MigrationSpec = PROFILE_SPEC,
     above: int | None = None,
     since_seq: int | None = None,
-    as_of=None,
 ) -> BackfillPlan:
     """Build (and, with ``on_unknown='fail'``, validate) one backfill.
 
     ``above``: only mappings with legacy_id above it take part (resume).
     ``since_seq``: keep only profiles with a decoded row whose seq is above it;
     their values still come from their full history.
-    ``as_of``: only attribute rows changed at or before this timestamp count.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -102,25 +100,20 @@ def plan_backfill(
     id_map = inputs.id_map if above is None else inputs.id_map.where(F.col("legacy_id") > F.lit(above))
     matched = matched_mappings(id_map, inputs.profiles, spec.key)
     attributes = inputs.attributes
-    if as_of is not None:
-        attributes = attributes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
     rejected = rejected_rows(attributes, inputs.fields, matched)
     if on_unknown == "fail":
         check_no_rejected(attributes, inputs.fields, matched)
 
     rows = attributes.select("legacy_id", "fieldid", "value", "seq").where(F.col("legacy_id").isNotNull())
-    pstate = profile_state(attribute_state(decode(rows, inputs.fields)), matched)
+    users = matched
+    if since_seq is not None:
+        recent = decode(rows.where(F.col("seq") > since_seq).select("legacy_id", "fieldid"), inputs.fields)
+        touched = matched.join(recent, "legacy_id", "left_semi").select("profile_id").distinct()
+        users = matched.join(touched, "profile_id", "left_semi")
+        rows = rows.join(users, "legacy_id", "left_semi")
+    pstate = profile_state(attribute_state(decode(rows, inputs.fields)), users)
     if mode == "merge":
-        records = merge_records(pivot_latest(pstate, spec.routed_names), inputs.profiles, spec,
-                                extra=("_touched_seq",))
+        records = merge_records(pivot_latest(pstate, spec.routed_names), inputs.profiles, spec)
     else:
-        records = last_row_records(last_rows(pstate), inputs.profiles, spec, extra=("_touched_seq",))
-    if since_seq is not None:
-        records = records.where(F.col("_touched_seq") > F.lit(since_seq))
-    return BackfillPlan(matched, rejected, pstate, records.drop("_touched_seq"))
-
-
-def backfill(inputs: MigrationInputs, mode: str = "merge", on_unknown: str = "fail",
-             spec: MigrationSpec = PROFILE_SPEC, **kwargs) -> DataFrame:
-    """The rewritten records of one backfill run (see :func:`plan_backfill`)."""
-    return plan_backfill(inputs, mode, on_unknown, spec, **kwargs).records
+        records = last_row_records(last_rows(pstate), inputs.profiles, spec)
+    return BackfillPlan(matched, rejected, pstate, records)

@@ -16,12 +16,17 @@ ID_MAP_COLUMNS = ("legacy_id", "profile_id", "username")
 ATTRIBUTE_COLUMNS = ("legacy_id", "fieldid", "value", "seq", "changed_at")
 
 
+def bounds_query(relation: str, column: str) -> str:
+    """The query for the key's range; ``relation`` is a table name or a subquery with its own alias."""
+    return f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}"
+
+
 def _bounds(spark: SparkSession, url: str, relation: str, column: str,
             properties: dict[str, str]) -> tuple[int, int] | None:
     row = (
         spark.read.format("jdbc")
         .options(url=url, **properties)
-        .option("query", f'SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation} b')
+        .option("query", bounds_query(relation, column))
         .load()
         .first()
     )

@@ -75,7 +75,7 @@ class ProgressLedger:
 
     def append(self, job: str, batch_id: int, high_key: int | None, snapshot: str | None) -> DataFrame:
         """Append one row; call only after the batch's data is written."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         row = self.spark.createDataFrame(
             [(job, int(batch_id), None if high_key is None else int(high_key), snapshot, now)],
             LEDGER_SCHEMA,
@@ -83,6 +83,13 @@ class ProgressLedger:
         row.coalesce(1).write.mode("append").parquet(self.path)
         return row
 
+    def append_batches(self, job: str, batches: DataFrame, snapshot: str) -> None:
+        """Append one row per row of ``batches(batch_id, high_key)``; call only after ``snapshot`` is written."""
+        batches.select(
+            F.lit(job).alias("job"), "batch_id", "high_key", F.lit(snapshot).alias("snapshot"),
+            F.current_timestamp().alias("recorded_at"),
+        ).write.mode("append").parquet(self.path)
+
 
 class KeyedStore:
     """A record store in which writing a record replaces the stored one with the same key.
@@ -114,7 +121,8 @@ class KeyedStore:
 
     def read(self, schema: T.StructType) -> DataFrame:
         if self.fmt != "parquet":
-            return self.spark.read.format(self.fmt).options(**self.options).load()
+            stored = self.spark.read.format(self.fmt).options(**self.options).load()
+            return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema])
         gen_schema = T.StructType(schema.fields + [T.StructField("generation", T.IntegerType())])
         layers = read_optional(self.spark, self.path, gen_schema)
         if self.base is not None:

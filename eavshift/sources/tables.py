@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eavshift.sources.store import LEDGER_SCHEMA, read_optional
+
 ID_MAP = "legacy_users"
 ATTRIBUTES = "profile_attributes"
 PROFILES = "user_profiles"
@@ -39,22 +42,34 @@ class MigrationInputs:
     fields: DataFrame
     marks: DataFrame | None = None
 
-    def with_profiles(self, profiles: DataFrame) -> "MigrationInputs":
-        return MigrationInputs(self.id_map, self.attributes, profiles, self.fields, self.marks)
 
-    def with_id_map(self, id_map: DataFrame) -> "MigrationInputs":
-        return MigrationInputs(id_map, self.attributes, self.profiles, self.fields, self.marks)
+class FolderInputs:
+    """The same inputs, each table bound when it is first used; an absent ledger is empty."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    @cached_property
+    def id_map(self) -> DataFrame:
+        return read_table(self._spark, self._folder, ID_MAP)
+
+    @cached_property
+    def attributes(self) -> DataFrame:
+        return read_table(self._spark, self._folder, ATTRIBUTES)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return read_table(self._spark, self._folder, PROFILES)
+
+    @cached_property
+    def fields(self) -> DataFrame:
+        return read_table(self._spark, self._folder, FIELDS)
 
-    def with_marks(self, marks: DataFrame) -> "MigrationInputs":
-        return MigrationInputs(self.id_map, self.attributes, self.profiles, self.fields, marks)
+    @cached_property
+    def marks(self) -> DataFrame:
+        return read_optional(self._spark, table_path(self._folder, MARKS), LEDGER_SCHEMA)
 
 
-def load_inputs(spark: SparkSession, folder: str) -> MigrationInputs:
-    """Bind the five tables in ``folder`` (``<name>.parquet`` each)."""
-    return MigrationInputs(
-        id_map=read_table(spark, folder, ID_MAP),
-        attributes=read_table(spark, folder, ATTRIBUTES),
-        profiles=read_table(spark, folder, PROFILES),
-        fields=read_table(spark, folder, FIELDS),
-        marks=read_table(spark, folder, MARKS),
-    )
+def load_inputs(spark: SparkSession, folder: str) -> FolderInputs:
+    """The tables in ``folder`` (``<name>.parquet`` each); a job needs only those it reads."""
+    return FolderInputs(spark, folder)

@@ -33,7 +33,7 @@ def test_migration_writes_table_audit_quarantine_then_ledger(spark, odd, tmp_pat
     assert len(ledger) == 1 and ledger[0]["job"] == "profiles_backfill" and ledger[0]["batch_id"] == 0
     snapshot = ledger[0]["snapshot"]
     assert os.path.isdir(snapshot) and os.path.isdir(f"{snapshot}.audit")
-    assert spark.read.parquet(f"{out}/quarantine/profiles_backfill/00000").count() > 0
+    assert spark.read.parquet(snapshot.replace("/snapshots/", "/quarantine/")).count() > 0
     again = J.run_profile_migration(spark, odd, on_unknown="quarantine", out=str(tmp_path / "again"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
 
@@ -52,7 +52,7 @@ def test_resume_continues_above_the_recorded_high_key(spark, odd, tmp_path):
     second = J.resume_backfill(spark, odd, job="fresh_job", out=str(tmp_path / "b"), ledger_path=ledger_path)
     assert second.count() == 0
     rows = sorted(r["batch_id"] for r in ProgressLedger(spark, ledger_path).read().collect())
-    assert rows == [0, 1]
+    assert rows == [0]  # nothing was above the high key, so nothing was recorded
 
 
 def test_batches_equal_one_run(spark, odd, tmp_path):
