@@ -70,7 +70,7 @@ class Discriminant:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1."""
-        density = [c - ((rows - m) @ f.T).__pow__(2).sum(axis=1) / 2
+        density = [c - (((rows - m) @ f.T) ** 2).sum(axis=1) / 2
                    for m, f, c in zip(self.means, self.factors, self.constants)]
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
