@@ -11,8 +11,9 @@ from eavshift.llm.language import identify_language, learn_languages
 from eavshift.llm.mixing import mix_sources
 from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import BASE_KINDS, find_personal_data
-from eavshift.llm.quality import fit_quality, score_quality
+from eavshift.llm.quality import fit_quality, measure, score_quality
 from eavshift.llm.repeats import remove_repeats
+from eavshift.llm.tables import written
 from eavshift.llm.url_rules import judge_urls
 
 URL_RULES = [
@@ -31,7 +32,7 @@ GOOD = 0.7
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learned from the labels of three quarters of the documents; the rest is held out."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = written(measure(_table(spark, folder, "documents").select("doc_id", "text")), "quality-statistics")
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(f"not {HELD_OUT}")
     return score_quality(docs, fit_quality(docs.join(labels, "doc_id"))).select(
         "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",

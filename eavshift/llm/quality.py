@@ -75,21 +75,45 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``statistics``, one number per name in STATISTICS, in place of ``text``.
+
+    Only the whole ``text`` counts; null counts as empty.
+    """
+    kept = docs.drop("statistics")
+    schema = kept.drop("text").withColumn("statistics", F.array(F.lit(0.5))).schema
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                values = statistics(part["text"]).ravel()
+                ends = np.arange(part.num_rows + 1, dtype=np.int32) * len(STATISTICS)
+                rest = part.drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays(
+                    [*rest.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                    [*rest.schema.names, "statistics"])
+
+    return kept.mapInArrow(rows, schema)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 def fit_quality(labelled: DataFrame) -> Discriminant | None:
-    """Learn from ``labelled(text, quality)``, quality 0 or 1; None if a class has no rows. Other labels are ignored."""
+    """Learn from ``labelled(statistics, quality)``, quality 0 or 1; None if a class has no rows. Other labels are ignored."""
     size = len(STATISTICS)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((2, (size + 1) ** 2))
         for batch in batches:
-            for part in chunks(batch, "text"):
-                rows = np.c_[np.ones(part.num_rows), statistics(part["text"])]
-                label = part["quality"].to_numpy(zero_copy_only=False)
-                both = [rows[label == c].T @ rows[label == c] for c in (0, 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([0, 1]), pa.array([list(x.ravel()) for x in both])], ["quality", "sums"])
+            rows = np.c_[np.ones(batch.num_rows), _matrix(batch)]
+            label = batch["quality"].to_numpy(zero_copy_only=False)
+            table += [(rows[label == c].T @ rows[label == c]).ravel() for c in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array(list(table))], ["quality", "sums"])
 
     parts = (
-        labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("long"))
+        labelled.where("quality in (0, 1)").select("statistics", F.col("quality").cast("long"))
         .mapInArrow(sums, "quality long, sums array<double>")
         .select("quality", F.posexplode("sums")).groupBy("quality", "pos").agg(F.sum("col").alias("sum")).collect()
     )
@@ -102,19 +126,18 @@ def fit_quality(labelled: DataFrame) -> Discriminant | None:
     return Discriminant.fit(table[:, 0, 0], table[:, 0, 1:], table[:, 1:, 1:])
 
 
-def score_quality(docs: DataFrame, model: Discriminant | None, out: str = "score") -> DataFrame:
+def score_quality(measured: DataFrame, model: Discriminant | None, out: str = "score") -> DataFrame:
     """Add ``out``, the probability that a text is of good quality, replacing a column of that name.
 
-    Only the whole ``text`` counts. Null counts as empty, and an empty text is
-    scored like any other. Without a model every score is 0.5.
+    ``measured`` has the column ``statistics``. An empty text is scored like
+    any other. Without a model every score is 0.5.
     """
-    kept = docs.drop(out)
+    kept = measured.drop(out)
     schema = kept.withColumn(out, F.lit(0.5)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
-                value = model.score(statistics(part["text"])) if model else np.full(part.num_rows, 0.5)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(value)], [*part.schema.names, out])
+            value = model.score(_matrix(batch)) if model else np.full(batch.num_rows, 0.5)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*batch.schema.names, out])
 
     return kept.mapInArrow(score, schema)

@@ -14,7 +14,7 @@ from eavshift.llm.backoff import BACKOFF, score_texts
 from eavshift.llm.decontaminate import find_leaks
 from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shingles, merge, resemblance
 from eavshift.llm.language import identify_language, learn_languages
-from eavshift.llm.quality import fit_quality, score_quality
+from eavshift.llm.quality import fit_quality, measure, score_quality
 
 EN = "the and that with from this have were which their would there about could other".split()
 DE = "der und die nicht auch eine sich werden nach über könnte durch schon immer gegen".split()
@@ -49,8 +49,8 @@ def test_quality_is_learned_on_held_out_texts(spark):
     rnd = random.Random(2)
     junk = lambda n: rnd.choice([_prose(rnd, EN, n).upper() + "!!", "of " * n, " | ".join(_prose(rnd, EN, n).split())])
     rows = [(junk(60) if i % 3 == 0 else _prose(rnd, EN, rnd.randint(5, 90)), int(i % 3 > 0)) for i in range(400)]
-    train = spark.createDataFrame([*rows[:300], (None, 1), ("x", None)], "text string, quality int")
-    test = spark.createDataFrame([*rows[300:], (None, None), ("", None)], "text string, quality int")
+    train = measure(spark.createDataFrame([*rows[:300], (None, 1), ("x", None)], "text string, quality int"))
+    test = measure(spark.createDataFrame([*rows[300:], (None, None), ("", None)], "text string, quality int"))
     got = score_quality(test, fit_quality(train)).collect()
     assert len(got) == 102 and all(0 <= r["score"] <= 1 for r in got)
     assert sum((r["score"] >= 0.7) == bool(r["quality"]) for r in got[:100]) >= 97
