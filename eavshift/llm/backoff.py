@@ -1,10 +1,9 @@
 """Language-model scores of documents by stupid backoff, with counts from the corpus itself.
 
-The vocabulary holds the most frequent words; all others are one unknown word.
-Word pairs are counted in tables partitioned by hash: each block of documents
-sends every distinct pair once, to the pair's partition, and gets the corpus
-count back. A document never vouches for itself: its own occurrences are taken
-off every count.
+Every word and word pair is counted, under a 64-bit hash, in a table
+partitioned by ranges of the hashes: each block of documents sends every
+distinct one once, to its partition, and gets the corpus count back. A document
+never vouches for itself: its own occurrences are taken off every count.
 """
 
 from __future__ import annotations
@@ -19,46 +18,53 @@ from pyspark.sql import functions as F
 from eavshift.llm.tables import written
 from eavshift.llm.text import chunks, mix, utf8, words
 
-VOCABULARY = 65_535  # word number 65535 is the unknown word
+ORDER = 2  # words in the longest n-grams counted
 BACKOFF = 0.4
-PART_PAIRS = 4_000_000  # words of the corpus per partition of the count table
+BLOCK_BYTES = 8 << 20  # text whose distinct n-grams are sent together
+PART_WORDS = 2_000_000  # words of the corpus per partition of the count table
+_STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """The most frequent words' hashes (sorted), their numbers, all word numbers' counts, and the corpus size."""
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, compressed byte plane by byte plane, after their number."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [words(*utf8(part["text"]))[0] for part in chunks(batch, "text")]
-            word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counts = written(
-        docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    by_number = np.zeros(VOCABULARY + 1, np.int64)
-    by_number[:len(n)] = n
-    by_number[VOCABULARY] = total - n.sum()
-    order = np.argsort(word)
-    return word[order], order.astype(np.uint16), by_number, total
-
-
-def _pairs(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(places of the words that follow another in their text, the distinct pairs, each place's pair)."""
-    follows = np.ones(len(numbers), bool)
-    follows[first[:-1][np.diff(first) > 0]] = False
-    at = np.flatnonzero(follows)
-    pair = numbers[at - 1].astype(np.uint32) << np.uint32(16) | numbers[at]
-    distinct, which = np.unique(pair, return_inverse=True)
-    return at, distinct, which
-
-
-def _split(pairs: np.ndarray, parts: int) -> list[np.ndarray]:
-    """For each partition of the count table, which of the pairs are in it."""
-    part = (mix(pairs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1])
+
+def _unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).reshape(-1).view(dtype)
+
+
+def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """The n-grams of some texts, from their words' hashes.
+
+    Returns the distinct hashes in order, for each length the places of the
+    words that end an n-gram and which of the distinct ones each word ends,
+    and the number of times each distinct one occurs.
+    """
+    within = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    places, grams = [np.arange(len(hashes))], [hashes]
+    for n in range(1, ORDER):
+        longer = np.zeros_like(hashes)
+        longer[1:] = mix(grams[-1][:-1] * _STEP + hashes[1:])
+        places.append(np.flatnonzero(within >= n))
+        grams.append(longer)
+    distinct, which, own = np.unique(
+        np.concatenate([g[at] for g, at in zip(grams, places)]), return_inverse=True, return_counts=True)
+    ends = []
+    for at, found in zip(places, np.split(which, np.cumsum([len(at) for at in places])[:-1])):
+        ends.append(np.zeros(len(hashes), np.int64))
+        ends[-1][at] = found
+    return distinct, places, ends, own
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's number, its words' hashes, and where each text's words start, with the end last."""
+    for batch in batches:
+        for block, first, known, numbers in zip(*(batch[c].to_pylist() for c in ("block", "first", "known", "numbers"))):
+            yield block, _unpack(known, np.uint64)[_unpack(numbers)], _unpack(first)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -73,78 +79,76 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    known, number, counts, total = _vocabulary(docs)
-    parts = max(1, -(-total // PART_PAIRS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
-                hashes, first = words(*utf8(part["text"]))
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                numbers = np.where(known[at] == hashes, number[at], np.uint16(VOCABULARY)) if len(known) else number
+            for block in chunks(batch, "text", BLOCK_BYTES):
+                found = [words(*utf8(part["text"])) for part in chunks(block, "text")]
+                known, numbers = np.unique(np.concatenate([hashes for hashes, _ in found]), return_inverse=True)
+                first = np.r_[0, np.cumsum(np.concatenate([np.diff(starts) for _, starts in found]))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part["doc_id"]),
-                     pa.array([first.astype(np.int64).tobytes()]), pa.array([numbers.astype(np.uint16).tobytes()])],
-                    ["ids", "first", "numbers"])
+                    [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block["doc_id"]),
+                     pa.array([len(numbers)]), *(pa.array([_pack(x)]) for x in (first, known, numbers))],
+                    ["ids", "n", "first", "known", "numbers"])
 
     blocks = written(
-        docs.mapInArrow(encode, f"ids array<{id_type}>, first binary, numbers binary")
+        docs.mapInArrow(encode, f"ids array<{id_type}>, n long, first binary, known binary, numbers binary")
         .withColumn("block", F.monotonically_increasing_id()), "lm-blocks")
+    total = blocks.agg(F.sum("n")).first()[0] or 0
+    parts = max(1, -(-total // PART_WORDS))
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, first, numbers in _blocks(batches):
-            _, pairs, which = _pairs(numbers, first)
-            own = np.bincount(which, minlength=len(pairs)).astype(np.uint32)
-            mine = _split(pairs, parts)
+        for block, hashes, first in _blocks(batches):
+            distinct, _, _, own = _grams(hashes, first)
+            cuts = np.searchsorted(distinct, bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts)), pa.array([block] * parts), pa.array([pairs[i].tobytes() for i in mine]),
-                 pa.array([own[i].tobytes() for i in mine])], ["part", "block", "pairs", "own"])
+                [pa.array(range(parts)), pa.array([block] * parts),
+                 pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(distinct, cuts)]),
+                 pa.array([_pack(x) for x in np.split(own, cuts)])], ["part", "block", "grams", "own"])
 
     def total_up(table: pa.Table) -> pa.Table:
-        pairs = [np.frombuffer(x, np.uint32) for x in table["pairs"].to_pylist()]
-        own = np.concatenate([np.frombuffer(x, np.uint32) for x in table["own"].to_pylist()])
-        _, which = np.unique(np.concatenate(pairs), return_inverse=True)
-        sums = np.bincount(which, own)[which].astype(np.uint32)
-        each = np.split(sums, np.cumsum([len(p) for p in pairs])[:-1])
-        return pa.table({"block": table["block"], "part": table["part"], "counts": pa.array([x.tobytes() for x in each])})
+        grams = [np.cumsum(_unpack(x, np.uint64)) for x in table["grams"].to_pylist()]
+        own = np.concatenate([_unpack(x) for x in table["own"].to_pylist()])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        sums = np.bincount(which, own)[which].astype(np.int64) if len(which) else own
+        each = np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
+        return pa.table({"block": table["block"], "part": table["part"], "counts": pa.array([_pack(x) for x in each])})
 
     returned = (
-        blocks.select("block", "first", "numbers")
-        .mapInArrow(spread, "part long, block long, pairs binary, own binary")
+        blocks.select("block", "first", "known", "numbers")
+        .mapInArrow(spread, "part long, block long, grams binary, own binary")
         .groupBy("part").applyInArrow(total_up, "block long, part long, counts binary")
         .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("counts"))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(_blocks([batch]), batch["ids"], batch["counts"].to_pylist())
-            for (_, first, numbers), ids, sums in rows:
-                at, pairs, which = _pairs(numbers, first)
-                corpus = np.zeros(len(pairs), np.int64)
-                for mine, x in zip(_split(pairs, parts), sums):
-                    corpus[mine] = np.frombuffer(x["counts"], np.uint32)
+            for (_, hashes, first), ids, counts in zip(_blocks([batch]), batch["ids"], batch["counts"].to_pylist()):
+                _, places, ends, _ = _grams(hashes, first)
+                corpus = np.concatenate([_unpack(x["counts"]) for x in counts])
                 n = np.diff(first)
                 text = np.repeat(np.arange(len(n)), n)
-                other = np.maximum(counts[numbers] - _own(text, numbers), 0)
-                value = np.log(BACKOFF * np.maximum(other, 1) / max(total, 1))
-                pair = corpus[which] - _own(text[at], which)
-                value[at] = np.where(pair > 0, np.log(np.maximum(pair, 1) / np.maximum(other[at - 1], 1)), value[at])
-                value = np.minimum(value, 0)
-                sums = np.bincount(text, value, len(n))
+                value = shorter = None
+                for at, end in zip(places, ends):
+                    other = np.zeros(len(text), np.int64)
+                    other[at] = corpus[end[at]] - _own(text[at], end[at])
+                    if value is None:
+                        value = np.maximum(other, 1) / max(total, 1)
+                    else:
+                        value *= BACKOFF
+                        at = at[other[at] > 0]
+                        value[at] = other[at] / np.maximum(shorter[at - 1], 1)
+                    shorter = other
+                sums = np.bincount(text, np.minimum(np.log(value), 0), len(n))
                 mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
                 yield pa.RecordBatch.from_arrays(
                     [ids.values, pa.array(n), pa.array(sums), mean], ["doc_id", "n_words", "log_score", "mean_log_score"])
 
-    return blocks.join(returned, "block").select("block", "ids", "first", "numbers", "counts").mapInArrow(
+    return blocks.join(returned, "block").select("block", "ids", "first", "known", "numbers", "counts").mapInArrow(
         score, f"doc_id {id_type}, n_words long, log_score double, mean_log_score double")
 
 
-def _blocks(batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for block, first, numbers in zip(*(batch[c].to_pylist() for c in ("block", "first", "numbers"))):
-            yield block, np.frombuffer(first, np.int64), np.frombuffer(numbers, np.uint16)
-
-
 def _own(text: np.ndarray, item: np.ndarray) -> np.ndarray:
     """How often each entry's item occurs in its own text."""
     key = text.astype(np.int64) << 32 | item.astype(np.int64)

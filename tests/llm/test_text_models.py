@@ -90,6 +90,16 @@ def test_backoff_scores_equal_a_plain_count(spark):
     assert score_texts(df.limit(0)).count() == 0
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark):
+    # made-up words: 70,000 that occur twice, then a pair seen in two documents and one seen nowhere else
+    filler = " ".join(f"w{i}" for i in range(70_000))
+    rows = [(0, filler), (1, filler), (2, "zig zag"), (3, "zig zag"), (4, "qux quux")]
+    got = {r["doc_id"]: r["log_score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    alone = math.log(BACKOFF / 140_006)
+    assert got[2] == got[3] == pytest.approx(alone)  # the pair is certain after its first word
+    assert got[4] == pytest.approx(2 * alone)
+
+
 def test_fingerprints_estimate_set_relations(spark):
     words = [f"w{i}" for i in range(3000)]
     a, b, part = " ".join(words[:2000]), " ".join(words[1000:]), " ".join(words[:500])
