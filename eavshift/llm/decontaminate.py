@@ -22,7 +22,9 @@ from eavshift.llm.text import RunHashes, chunks, mix
 Q = 12
 EDITS = 0.05  # edits allowed per character of a passage
 PASSAGE = 400  # longer benchmark items are looked for in overlapping pieces of this length
-BLOCK_CHARS = 8_000_000  # benchmark text searched for in one pass over the documents
+QUOTE = 200  # the shortest part of a longer item that counts as a leak, some 35 to 40 words
+PIECE = 160  # parts are looked for by pieces of this length, QUOTE - PIECE apart, so that each part holds a whole one
+BLOCK_CHARS = 3_000_000  # benchmark text searched for in one pass over the documents
 FILTER_BITS = 22
 LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
@@ -66,8 +68,11 @@ class Passages:
         pieces = [(item, _codes(text[s:s + PASSAGE])) for item, text in items
                   for s in range(0, max(1, len(text) - PASSAGE // 2), PASSAGE // 2)]
         self.pieces = [(item, codes) for item, codes in pieces if len(codes) >= q]
+        self.long = len(self.pieces)  # from here on, pieces of quoted parts
+        self.pieces += [(item, _codes(text[s:s + PIECE])) for item, text in items if len(text) > QUOTE
+                        for s in range(0, len(text) - PIECE + 1, QUOTE - PIECE)]
         sizes = np.array([len(c) for _, c in self.pieces], np.int64)
-        self.most = (sizes * edits).astype(np.int64)
+        self.most = (np.where(np.arange(len(sizes)) < self.long, sizes, QUOTE) * edits).astype(np.int64)
         self.bound = np.maximum(1, sizes + 1 - q - self.most * q)
         grams = [_grams(c, q) for _, c in self.pieces]
         piece = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -106,8 +111,11 @@ class Passages:
         keys = np.r_[np.c_[text, piece, band], np.c_[text, piece, band - 1]]
         keys, shared = np.unique(keys, axis=0, return_counts=True) if len(keys) else (keys, np.zeros(0, int))
         best: dict[tuple[int, int], tuple] = {}
-        for t, p, b in keys[shared >= self.bound[keys[:, 1]]]:
+        whole: set[tuple[int, int]] = set()
+        for t, p, b in keys[shared >= self.bound[keys[:, 1]]]:  # of each text, the long pieces come first
             item, passage = self.pieces[p]
+            if p >= self.long and (t, item) in whole:
+                continue
             most = int(self.most[p])
             start = max(0, int(b * (most + 1)) - PASSAGE - most)
             region = codes[first[t] + start:min(first[t + 1], first[t] + start + len(passage) + 4 * (most + 1))]
@@ -115,6 +123,8 @@ class Passages:
             if place:
                 edits, begin, end = place
                 best[t, item] = min(best.get((t, item), (edits + 1,)), (edits, start + begin, start + end))
+                if p < self.long:
+                    whole.add((t, item))
         for (t, item), (edits, begin, end) in sorted(best.items()):
             found[t].append({"item_id": item, "start": begin, "end": end, "edits": edits})
         return found
@@ -124,8 +134,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = Q, edits: float =
     """Add ``leaks`` to ``docs(text)``: the benchmark items that stand in each text, and where.
 
     ``benchmark`` has item_id and text. Case is ignored. An item counts as
-    found if all of it, or for a long one any piece of PASSAGE characters, is
-    in the text with at most ``edits`` edits per character. Items without id or
+    found if all of it, or any part of at least QUOTE characters, is in the
+    text with at most ``edits`` edits per character. Shorter parts count only
+    if they hold one of the pieces of PIECE characters that parts are found by;
+    the place given is then that piece's. Items without id or
     with fewer than ``q`` characters are never found; a null text has no
     leaks. Offsets count code points of the lower-cased text. Rows and other
     columns are kept; ``leaks`` replaces a column of that name.

@@ -45,6 +45,23 @@ def test_leaks_with_few_edits_are_found_and_clean_texts_are_not(spark):
     assert [r["leaks"] for r in find_leaks(df, benchmark.limit(0)).collect()] == [[]] * len(docs)
 
 
+def test_quoted_parts_of_an_item_are_leaks_wherever_they_begin(spark):
+    rnd = random.Random(7)
+    letters = "abcdefghij klmno"
+    draw = lambda k: "".join(rnd.choices(letters, k=k))
+    items = [(1, draw(600)), (2, draw(390)), (3, draw(201))]
+    parts = [(1, 100, 500), (1, 400, 600), (2, 0, 200), (2, 97, 297), (2, 190, 390), (3, 1, 201)]
+    docs, want = [], []
+    for item, start, end in parts:
+        quote = dict(items)[item][start:end]
+        edited = "".join("#" if i % 20 == 7 else c for i, c in enumerate(quote))
+        docs += [draw(150) + quote + draw(150), edited + draw(99), draw(99) + quote[:140] + draw(99)]
+        want += [[item], [item], []]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string")
+    got = find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r["leaks"]] for r in got] == want
+
+
 def test_quality_is_learned_on_held_out_texts(spark):
     rnd = random.Random(2)
     junk = lambda n: rnd.choice([_prose(rnd, EN, n).upper() + "!!", "of " * n, " | ".join(_prose(rnd, EN, n).split())])
