@@ -16,13 +16,16 @@ from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import mask_personal_data
 from eavshift.llm.tables import written
 
-LEAST_LANGUAGE_SCORE = 0.5
 
+def keep_written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without letters, and name the leading language of those that have no ``lang``.
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in which no language prevails."""
-    found = identify_language(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    Texts in several languages stay, and so do all texts with letters if no
+    document has a ``lang`` to learn from.
+    """
+    found = identify_language(docs.where(F.col("text").rlike(r"\pL")), learn_languages(docs))
+    predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_written_language),
     ("near_duplicates", keep_one_of_each_group),
     ("benchmark", drop_benchmark_leaks),
     ("personal_data", mask_personal_spans),

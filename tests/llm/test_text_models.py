@@ -150,3 +150,17 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
     assert set(left[0]) - set(left[1]) == {60} and set(left[1]) - set(left[2]) == {63}
     assert set(left[3]) == set(left[2]) and left[3][64].endswith("write to <email>")
     assert corpus_pipeline.run(spark, str(tmp_path)).where("taken > 0").count() > 0
+
+
+def test_language_stage_keeps_mixed_and_unlabelled_texts(spark):
+    rnd = random.Random(8)
+    third = "los las una para como pero más este entre cuando muy sin sobre también hasta".split()
+    langs = {"en": EN, "de": DE, "es": third}
+    rows = [(i, _prose(rnd, langs[lang], 40), lang) for i, lang in enumerate([*langs] * 40)]
+    rows += [(200, " ".join(_prose(rnd, words, 30) for words in langs.values()), None), (201, "12 + 34", "en"), (202, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_written_language(spark, docs, "").collect()}
+    assert set(left) == {*range(120), 200} and left[200] in langs
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_written_language(spark, bare, "").collect()
+    assert {r["doc_id"] for r in kept} == set(left) and {r["lang"] for r in kept} == {None}
