@@ -29,14 +29,24 @@ def keep_written_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest doc_id; rows without one stay."""
-    copies = written(similar_groups(docs), "near-duplicates").where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    rest = docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each group of equal or similar texts: the one with the smallest doc_id, if any has one.
+
+    Rows are told apart by doc_id and text together, so different texts under
+    one doc_id are judged each on its own, and so are rows without doc_id.
+    """
+    row = F.xxhash64("doc_id", "text")
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row")).alias("doc_id"), "text")
+    copies = (
+        written(similar_groups(keyed), "near-duplicates").where("doc_id.row <> component_id.row")
+        .select(F.col("doc_id.row").alias("_row")).distinct()
+    )
+    docs = docs.withColumn("_row", row)
+    repeated = docs.groupBy("_row").count().where("count > 1").select("_row")
+    rest = docs.join(copies, "_row", "left_anti")
     return (
-        rest.join(repeated, "doc_id", "left_anti")
-        .unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-        .select(*docs.columns)
+        rest.join(repeated, "_row", "left_anti")
+        .unionByName(rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+        .drop("_row")
     )
 
 

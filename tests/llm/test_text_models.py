@@ -164,3 +164,12 @@ def test_language_stage_keeps_mixed_and_unlabelled_texts(spark):
     bare = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_written_language(spark, bare, "").collect()
     assert {r["doc_id"] for r in kept} == set(left) and {r["lang"] for r in kept} == {None}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rnd = random.Random(9)
+    a, b, c, d = (_prose(rnd, EN + DE, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " again"), (2, b), (3, c), (3, d), (3, d), (None, c), (None, "x " + b), (None, "y z"), (None, "y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {(1, a), (2, b), (3, c), (3, d), (None, "y z")} and len(got) == 5
