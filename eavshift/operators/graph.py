@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.workspace import shared_root
+from eavshift.workspace import cleared, shared_root, written
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -34,24 +34,21 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps until the edges no longer
     change, which takes a number of rounds that grows with the logarithm of
     the data, whatever the length of the chains. Each round's edges are
-    checkpointed to the shared folder. Node ids are integers; edges may
-    repeat, point both ways, or link a node to itself.
+    written to the shared folder, and removed at the end. Node ids are
+    integers; edges may repeat, point both ways, or link a node to itself.
     """
-    shared_root(edges.sparkSession)
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    current = (
-        edges.where("a <> b")
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        .distinct()
-        .checkpoint()
-    )
     mark = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))]
-    seen = None
-    while (state := current.agg(*mark).first()) != seen:
-        seen = state
-        current = _stars(current).checkpoint()
-    return nodes.join(current, nodes.node == current.u, "left").select(
-        "node", F.coalesce("v", "node").alias("label"))
+    with cleared(edges.sparkSession):
+        edges = written(edges.select("a", "b").distinct(), "edges")
+        nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        current = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+        seen = None
+        while (state := current.agg(*mark).first()) != seen:
+            seen = state
+            current = written(_stars(current), "stars")
+        return written(
+            nodes.join(current, nodes.node == current.u, "left").select("node", F.coalesce("v", "node").alias("label")),
+            "components", result=True)
 
 
 def mapping_clusters(id_map: DataFrame, profiles: DataFrame, key: str = "userid") -> DataFrame:

@@ -1,73 +1,77 @@
 """Order-dependent scans over each key's rows without putting a hot key into one task.
 
 A window partitioned by legacy user would hand a user who owns a third of all
-rows to a single task. These scans instead cut each key's rows by their order
-value into blocks of ``base`` consecutive values, and blocks into blocks of
-blocks, and so on. At every level a window runs only over the (at most
-``base``) sibling blocks of one parent, and the per-level answers are joined
-back and combined. Every window group is bounded by ``base`` rows, whatever
-the skew.
+rows to a single task. These scans cut each key's rows into blocks of ``base``
+consecutive order values. What a block needs to know of the blocks before or
+after it is one value, worked out from one total per block and added to the
+block as an edge row. A window over each block then gives the answer, and the
+edge rows are dropped. The rows are read twice and never joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BASE = 1024
+DEFAULT_BASE = 1 << 20
 
+_BEFORE = (Window.unboundedPreceding, -1)
+_AFTER = (1, Window.unboundedFollowing)
 
-def _levels(df: DataFrame, order: str, base: int) -> tuple[int, int]:
-    """(minimum order value, number of levels so that one top-level parent spans the whole range)."""
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 0, 1
-    lo, span = int(row["lo"]), int(row["hi"]) - int(row["lo"])
-    levels = 1
-    while base ** levels <= span:
-        levels += 1
-    return lo, levels
 
+def with_edges(df: DataFrame, keys: list[str], block: Column, totals: dict[str, Callable[[Column], Column]],
+               frame: tuple[int, int] = _BEFORE) -> DataFrame:
+    """Add ``_block`` and ``_edge``, and to each block one edge row with the ``totals`` of the blocks before (or after) it.
 
-def _block(order: str, lo: int, base: int, level: int) -> Column:
-    return F.floor((F.col(order) - F.lit(lo)) / F.lit(base ** level)).cast("bigint")
+    ``totals`` names columns and how they are aggregated; an edge row has only
+    these, the keys and the block. A block with nothing before it has no edge row.
+    """
+    rows = df.withColumn("_block", block)
+    each = rows.groupBy(*keys, "_block").agg(*[total(F.col(c)).alias(c) for c, total in totals.items()])
+    others = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*frame)
+    edges = each.select(
+        *keys, "_block", *[total(F.col(c)).over(others).alias(c) for c, total in totals.items()],
+        F.lit(True).alias("_edge"),
+    ).where(F.coalesce(*[F.col(c).cast("string") for c in totals]).isNotNull())
+    return rows.withColumn("_edge", F.lit(False)).unionByName(edges, allowMissingColumns=True)
 
 
 def _scan(df: DataFrame, keys: list[str], order: str, value: str, out: str, base: int,
-          block_agg, window_agg, frame: tuple[int, int], combine) -> DataFrame:
-    lo, levels = _levels(df, order, base)
-    rows = df.withColumn("_b1", _block(order, lo, base, 1))
-    w0 = Window.partitionBy(*keys, "_b1").orderBy(F.col(order)).rangeBetween(*frame)
-    rows = rows.withColumn("_c0", window_agg(F.col(value)).over(w0))
-    parts = ["_c0"]
-    for level in range(1, levels):
-        blk, parent = f"_b{level}", f"_p{level}"
-        if blk not in rows.columns:
-            rows = rows.withColumn(blk, _block(order, lo, base, level))
-        agg = (
-            df.withColumn(blk, _block(order, lo, base, level))
-            .groupBy(*keys, blk)
-            .agg(block_agg(F.col(value)).alias("_m"))
-            .withColumn(parent, F.floor(F.col(blk) / F.lit(base)).cast("bigint"))
-        )
-        w = Window.partitionBy(*keys, parent).orderBy(F.col(blk)).rangeBetween(*frame)
-        cand = agg.select(*keys, blk, window_agg(F.col("_m")).over(w).alias(f"_c{level}"))
-        rows = rows.join(cand, [*keys, blk], "left")
-        parts.append(f"_c{level}")
-    result = combine(*[F.col(p) for p in parts]) if len(parts) > 1 else F.col(parts[0])
-    helpers = [c for c in rows.columns if c.startswith("_b") or c.startswith("_c")]
-    return rows.withColumn(out, result).drop(*helpers)
+          total: Callable[[Column], Column], frame: tuple[int, int]) -> DataFrame:
+    at = F.floor(F.col(order) / F.lit(base)).cast("bigint")
+    outside = F.col("_block") * base - 1 if frame == _BEFORE else (F.col("_block") + 1) * base
+    rows = with_edges(df.withColumn("_value", F.col(value)), keys, at, {"_value": total}, frame)
+    place = F.when(F.col("_edge"), outside).otherwise(F.col(order))
+    block = Window.partitionBy(*keys, "_block").orderBy("_place").rangeBetween(*frame)
+    return (
+        rows.withColumn("_place", place).withColumn(out, total(F.col("_value")).over(block))
+        .where(~F.col("_edge")).drop("_block", "_edge", "_value", "_place")
+    )
 
 
 def prior_max(df: DataFrame, keys: list[str], order: str, value: str, out: str,
               base: int = DEFAULT_BASE) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows of the same keys with a smaller ``order``."""
-    return _scan(df, keys, order, value, out, base, F.max, F.max,
-                 (Window.unboundedPreceding, -1), F.greatest)
+    return _scan(df, keys, order, value, out, base, F.max, _BEFORE)
 
 
 def next_order(df: DataFrame, keys: list[str], order: str, out: str, base: int = DEFAULT_BASE) -> DataFrame:
     """Add ``out``: the smallest ``order`` greater than this row's among rows of the same keys."""
-    return _scan(df, keys, order, order, out, base, F.min, F.min,
-                 (1, Window.unboundedFollowing), F.least)
+    return _scan(df, keys, order, order, out, base, F.min, _AFTER)
+
+
+def running(df: DataFrame, keys: list[str], block: Column, order: list[Column],
+            totals: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace each column of ``totals`` by its aggregate over the key's rows up to and with this one.
 
+    ``block`` never falls as the rows go on in ``order``, and the order is
+    total up to rows that are equal.
+    """
+    rows = with_edges(df, keys, block, totals)
+    so_far = Window.partitionBy(*keys, "_block").orderBy(F.col("_edge").desc(), *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.select(*[c for c in rows.columns if c not in totals], *[total(F.col(c)).over(so_far).alias(c) for c, total in totals.items()])
+        .where(~F.col("_edge")).select(*df.columns)
+    )
