@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.llm.tables import written
+from eavshift.workspace import written
 from eavshift.llm.text import chunks, mix, utf8, words
 
 ORDER = 2  # words in the longest n-grams counted

@@ -13,7 +13,8 @@ from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import BASE_KINDS, find_personal_data
 from eavshift.llm.quality import fit_quality, measure, score_quality
 from eavshift.llm.repeats import remove_repeats
-from eavshift.llm.tables import written
+from eavshift.llm.secret_scan import KINDS, clear_ordinary, propose_secrets
+from eavshift.workspace import written
 from eavshift.llm.url_rules import judge_urls
 
 URL_RULES = [
@@ -92,3 +93,16 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: counts per fixed form, all spans, and a digest of the fixed forms' spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = clear_ordinary(written(propose_secrets(docs), "secrets"))
+    text = "array_join(transform({}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(secrets, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in KINDS[:3]],
+        F.sha2(F.expr(text.format("filter(secrets, s -> s.p is null)")), 256).alias("base_sha256"),
+        F.expr(text.format("secrets")).alias("spans"),
+    )

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavshift.llm.tables import written
+from eavshift.workspace import written
 
 FIT_WORDS = 1 << 16  # the dynamic programme covers budgets up to this; more is first filled with the longest documents
 HASH_BUCKETS = 1024

@@ -10,10 +10,15 @@ and that order is cut into fragments:
 
 Documents with equal sets are one node. In a large group of near copies every
 document would meet every other, so a first pass compares each node only with
-a few hubs, the nodes chosen by the n-grams they share. A second pass compares
-all nodes that still meet although nothing connects them. What it leaves out
-lies within one group already, so the groups are the same as if all pairs had
-been compared.
+hubs: of all nodes with an n-gram, the one that has least of its own. In a
+group of edited copies that is the text they were copied from, or the nearest
+to it. A second pass compares all nodes that still meet although nothing
+connects them. What it leaves out lies within one group already, so the groups
+are the same as if all pairs had been compared.
+
+The first n-gram that two sets share tells how many they can share at most:
+one, and what follows it in either. Pairs that cannot be similar by that bound
+are never formed.
 """
 
 from __future__ import annotations
@@ -26,15 +31,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.llm.tables import written
 from eavshift.llm.text import chunks, shingles, utf8, words
 from eavshift.operators.graph import components
+from eavshift.workspace import cleared, written
 
-FREQUENT_SHARE = 1 / 2000  # of the documents: n-grams in more of them are ordered last, by frequency
+FREQUENT_SHARE = 1 / 10_000  # of the documents: n-grams in more of them are ordered last, by frequency
 FRAGMENTS = 8
 LEVEL_BITS = 59
-BROADCAST_IDS = 1_000_000  # 8 MB of ids
-HUB_MASKS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
+SIZE_STEPS = 128  # set sizes up to twice this are told apart; above, each doubling has so many classes
+FILTER_BITS = 1 << 25  # of the set of documents that are cut into fragments
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -96,36 +101,107 @@ def _lists(keys: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of n-grams fall on them; about one bit for two n-grams.
+
+    Two sets differ in at least as many n-grams as their bits do.
+    """
+    bits = max(64, 1 << (len(grams) // 2).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differ(percent: int) -> Column:
+    """Whether the bits xa and xb of two sets of na and nb n-grams show that these are not similar.
+
+    Of two lengths, the longer is folded to the shorter one.
+    """
+    known = F.expr("""aggregate(sequence(0, least(size(xa), size(xb)) - 1), 0, (n, i) -> n + bit_count(
+        xa[i] ^ xb[i] ^ if(size(xa) > size(xb), xa[i + size(xb)], 0L) ^ if(size(xb) > size(xa), xb[i + size(xa)], 0L)))""")
+    return ~_enough((F.col("na") + F.col("nb") - known) / 2, percent)
+
+
 def _enough(overlap: Column, percent: int) -> Column:
     """Whether sets of na and nb n-grams with this overlap are similar."""
     return 100 * overlap >= percent * (F.col("na") + F.col("nb") - overlap)
 
 
-def _could_match(shared: Column, percent: int) -> Column:
-    """Whether a pair that shares so many n-grams of its prefixes can still be similar."""
-    rest = F.greatest(*[F.ceil(F.col(n) * percent / 100) - 1 for n in ("na", "nb")])
-    return _enough(F.least(shared + rest, "na", "nb"), percent)
+def _can_match(met: Column, percent: int) -> Column:
+    """Whether sets can be similar that share ``met`` n-grams up to their places pa and pb, which hold the last of these."""
+    return _enough(met + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1, percent)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs(a, b)`` of nodes that are similar."""
-    side = {s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("keys").alias(f"k{s}"))
-            for s in "ab"}
-    close = written(
-        pairs.join(side["a"], "a").join(side["b"], "b")
-        .where(_enough(F.least("na", "nb"), percent))
-        .where(_could_match(F.size(F.array_intersect("ka", "kb")), percent))
-        .select("a", "b", "na", "nb"),
-        "ngram-pairs",
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b, na, nb) that can be similar, of one row (a, b, na, nb, pa, pb) for each n-gram they share."""
+    return (
+        met.where(_can_match(F.lit(1), percent)).groupBy("a", "b", "na", "nb")
+        .agg(F.count(F.lit(1)).alias("met"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
+        .where(_can_match(F.col("met"), percent)).select("a", "b", "na", "nb")
     )
+
+
+def _hub_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a node and a hub, from ``shared(gram, node, n, place, common)``."""
+    item = F.struct(F.col("node").alias("node"), F.col("n").alias("n"), F.col("place").alias("place"))
+    hubs = shared.groupBy("gram").agg(F.max_by(item, F.struct("common", F.hash("node"), "node")).alias("hub"))
+    met = shared.select("gram", item.alias("own")).join(hubs, "gram").where("own.node <> hub.node")
+    return _candidates(
+        met.select(F.least("own", "hub").alias("a"), F.greatest("own", "hub").alias("b"))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("na"), F.col("b.n").alias("nb"),
+                F.col("a.place").alias("pa"), F.col("b.place").alias("pb")), percent)
+
+
+def _size_class(n: Column) -> Column:
+    shift = F.greatest(F.length(F.bin(n)) - SIZE_STEPS.bit_length(), F.lit(0))
+    return F.call_function("shiftright", n, shift) + SIZE_STEPS * shift
+
+
+def _other_pairs(labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes with different labels, from ``labelled(gram, node, n, place, label)``.
+
+    The larger set b of a pair looks for the smaller one, a, under each size
+    at which the two can still be similar and a set with the n-gram exists.
+    """
+    share = percent / (100 + percent)
+    fits = F.col("n") - F.col("place") >= 2 * share * F.col("n") - 1e-6  # beside a larger set
+    own = _size_class(F.col("n"))
+    apart = labelled.groupBy("gram").agg(
+        F.min("label").alias("lo"), F.max("label").alias("hi"), F.collect_set(F.when(fits, own)).alias("sizes"),
+    ).where("lo < hi and size(sizes) > 0").drop("lo", "hi")
+    meeting = written(labelled.join(apart, "gram"), "ngram-apart")
+    least, most = F.col("n") * percent / 100, F.least(F.col("n"), (F.col("n") - F.col("place")) / share - F.col("n"))
+    within = F.filter("sizes", lambda s: s.between(_size_class(F.ceil(least - 1e-6)), _size_class(F.floor(most + 1e-6))))
+    side = {s: [F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("place").alias(f"p{s}"), F.col("label").alias(f"l{s}")]
+            for s in "ab"}
+    small = meeting.where(fits).select("gram", own.alias("size"), *side["a"])
+    large = meeting.where(most >= least - 1e-6).select("gram", F.explode(within).alias("size"), *side["b"])
+    return _candidates(
+        small.join(large, ["gram", "size"])
+        .where((F.col("la") != F.col("lb")) & (F.struct("na", "a") < F.struct("nb", "b"))), percent)
+
+
+def _member(spark, ids: DataFrame):
+    """A filter of bounded size that passes all hashes ``ids(id)``, and few others unless there are very many."""
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    rows = ids.groupBy(F.floor(bit / 32).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, 32) as int))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return spark.sparkContext.broadcast(bits)
+
+
+def _links(close: DataFrame, nodes: DataFrame, docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs ``close(a, b, na, nb)`` of nodes that are similar."""
+    side = {s: nodes.select(F.col("node").alias(s), F.col("parities").alias(f"x{s}")) for s in "ab"}
+    close = written(close.join(side["a"], "a").join(side["b"], "b").where(~_differ(percent)).drop("xa", "xb"), "ngram-pairs")
     wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = nodes.join(wanted, "node").select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    known = _member(docs.sparkSession, nodes.join(wanted, "node").select(F.xxhash64("doc_id").alias("id")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = (np.arange(1, FRAGMENTS + 1) << (LEVEL_BITS - FRAGMENTS.bit_length() + 1)).astype(np.int64)
         for batch in batches:
-            for _, found in _sets(batch, size):
+            at = np.mod(batch["id"].to_numpy(), FILTER_BITS)
+            hit = known.value[at // 32] >> (at % 32).astype(np.uint32) & np.uint32(1)
+            for _, found in _sets(batch.filter(pa.array(hit.astype(bool))), size):
                 names = np.repeat(np.array([_node(s) or -1 for s in found], np.int64), FRAGMENTS + 1)
                 ordered = [_ordered(s, frequent) for s in found]
                 pieces = [p for keys in ordered for p in np.split(keys, np.searchsorted(keys, edges))]
@@ -134,7 +210,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, frequent, size:
                      _lists(pieces)], ["node", "fragment", "keys"])
 
     fragments = written(
-        docs.join(ids, "doc_id", "left_semi").select("text")
+        docs.select("text", F.xxhash64("doc_id").alias("id"))
         .mapInArrow(cut, "node long, fragment int, keys array<long>")
         .where(F.size("keys") > 0)
         .join(wanted, "node", "left_semi")
@@ -164,7 +240,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     as they went in. A row without doc_id is linked with equal sets only.
     Columns other than doc_id and text are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    with cleared(docs.sparkSession):
+        return written(_groups(docs.select("doc_id", "text"), size, percent), "ngram-groups", result=True)
+
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     frequent = _frequent(docs, size)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,45 +253,30 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 keys = [_ordered(s, frequent)[:_prefix(len(s), percent)] if len(s) else s.view(np.int64) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([_node(s) for s in found], pa.int64()),
-                     pa.array([len(s) for s in found], pa.int64()), _lists(keys)], ["doc_id", "node", "n", "keys"])
+                     pa.array([len(s) for s in found], pa.int64()), _lists(keys), _lists([_parities(s) for s in found])],
+                    ["doc_id", "node", "n", "keys", "parities"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = written(docs.mapInArrow(prefixes, f"doc_id {id_type}, node long, n long, keys array<long>"), "ngram-sets")
-    nodes = written(
-        sets.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys")),
-        "ngram-nodes",
-    )
-
-    grams = nodes.select("node", "n", F.explode("keys").alias("gram"))
-    mask = F.when(F.col("gram") % 2 == 0, F.lit(HUB_MASKS[0])).otherwise(F.lit(HUB_MASKS[1]))
-    hubs = (
-        grams.groupBy("gram")
-        .agg(F.min(F.col("node").bitwiseXOR(mask)).alias("hub"), F.count(F.lit(1)).alias("nodes"))
-        .where("nodes > 1").select("gram", F.col("hub").bitwiseXOR(mask).alias("hub"))
-    )
-    shared = written(grams.join(hubs, "gram"), "ngram-shared")
-    first = written(
-        shared.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        .distinct(), "ngram-hubs")
+    sets = written(docs.mapInArrow(prefixes, f"doc_id {id_type}, node long, n long, keys array<long>, parities array<long>"), "ngram-sets")
+    named = sets.where("node is not null")
+    nodes = written(named.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("parities").alias("parities")), "ngram-nodes")
+
+    # n-grams in the prefixes of at least two nodes; of copies, any one row will do
+    grams = named.groupBy("node").agg(F.first("n").alias("n"), F.first("keys").alias("keys")).select(
+        "node", "n", F.posexplode("keys").alias("place", "gram"))
+    twice = grams.groupBy("gram").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+    shared = written(grams.join(twice.select("gram"), "gram"), "ngram-shared")
+    common = shared.groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    first = written(_hub_pairs(shared.join(common, "node"), percent), "ngram-hubs")
     links = written(_links(first, nodes, docs, frequent, size, percent), "ngram-links")
 
     labels = components(links)
-    labelled = shared.join(labels, "node", "left").select(
-        "gram", "node", "n", F.coalesce("label", "node").alias("label"))
-    apart = labelled.groupBy("gram").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-    meeting = written(labelled.join(apart, "gram", "left_semi"), "ngram-apart")
-    a, b = (meeting.select("gram", *[F.col(c).alias(f"{c}{s}") for c in ("node", "n", "label")]) for s in "ab")
-    second = (
-        a.join(b, "gram")
-        .where((F.col("nodea") < F.col("nodeb")) & (F.col("labela") != F.col("labelb")))
-        .where(_enough(F.least("na", "nb"), percent))
-        .groupBy(F.col("nodea").alias("a"), F.col("nodeb").alias("b"), "na", "nb").agg(F.count(F.lit(1)).alias("met"))
-        .where(_could_match(F.col("met"), percent))
-        .select("a", "b")
-        .join(first, ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_links(written(second, "ngram-rest"), nodes, docs, frequent, size, percent))
+    labelled = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    second = _other_pairs(labelled, percent)
+    tried = first.select("a", "b").unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = written(second.join(tried, ["a", "b"], "left_anti"), "ngram-rest")
+    links = links.unionByName(_links(rest, nodes, docs, frequent, size, percent))
 
     labels = components(links)
     smallest = (

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.llm.tables import written
+from eavshift.workspace import written
 from eavshift.llm.text import RunHashes, chunks, mix, utf8
 
 GRAM = 100
