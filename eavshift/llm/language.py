@@ -24,11 +24,13 @@ from eavshift.llm.text import RunHashes, chunks
 RUN = 32  # words that one chain holds; longer texts are several chains
 TRIGRAM_BITS = 16
 LEXICON_WORDS = 4000
-SAMPLE_TEXTS = 6000  # training passages, drawn by hash from all labelled rows
+SAMPLE_TEXTS = 6000  # training passages, drawn by hash from all different labelled texts, as many of each language
+LEAST_TEXTS = 100  # of a language, if it has so many
 SAMPLE_CHARS = 300
 STEPS = 40
 UNKNOWN = "und"
 CHUNK = 1 << 20
+FIT_CHAINS = 512  # chains that a training step holds at a time
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -63,6 +65,12 @@ class Words:
                    RunHashes(wide.astype(np.uint64) + np.uint64(7)).of(starts, ends),
                    letters[ends] > letters[starts], np.searchsorted(first, starts, "right") - 1)
 
+    def part(self, start: int, stop: int) -> Words:
+        """The words from number ``start`` up to ``stop``."""
+        ends = np.r_[self.starts, len(self.trigrams)]
+        return Words(self.trigrams[ends[start]:ends[stop]], self.starts[start:stop] - ends[start],
+                     self.keys[start:stop], self.letters[start:stop], self.text[start:stop])
+
 
 @dataclass
 class Tagger:
@@ -133,23 +141,22 @@ def fit_tagger(rows: list[tuple[str, str]], seed: int = 0) -> Tagger | None:
     frequent = np.sort(np.array([w for w, n in Counter(words.keys.tolist()).most_common(LEXICON_WORDS)], np.uint64))
     k = len(languages)
     model = Tagger(languages, np.zeros((1 << TRIGRAM_BITS, k)), frequent, np.zeros((len(frequent) + 1, k)), np.zeros((k, k)))
-    chain, place = _chains(np.zeros(len(label), np.int64))
-    entry = model.lexicon_entry(words)
-    ends = np.r_[words.starts[1:], len(words.trigrams)]
-    owner = np.repeat(np.arange(len(label)), ends - words.starts)
-    grams = words.trigrams[words.starts[0]:]
-    truth = np.eye(k)[label]
+    truth, squares = np.eye(k)[label], [1e-8] * 3
+    moved = np.arange(1, len(label)) % RUN > 0
     seen = np.zeros((k, k))
-    np.add.at(seen, (label[:-1][place[1:] > 0], label[1:][place[1:] > 0]), 1)
-    squares = [1e-8] * 3
+    np.add.at(seen, (label[:-1][moved], label[1:][moved]), 1)
     for _ in range(STEPS):
-        guess, moves = model.marginals(model.emissions(words), chain, place, count_moves=True)
-        error = truth - guess
-        slopes = (
-            np.stack([np.bincount(grams, error[owner, j], 1 << TRIGRAM_BITS) for j in range(k)], axis=1) - 0.1 * model.trigrams,
-            np.stack([np.bincount(entry, error[:, j], len(frequent) + 1) for j in range(k)], axis=1) - 0.1 * model.lexicon_weights,
-            seen - moves - 0.1 * model.moves,
-        )
+        slopes = [-0.1 * model.trigrams, -0.1 * model.lexicon_weights, seen - 0.1 * model.moves]
+        for start in range(0, len(label), FIT_CHAINS * RUN):
+            some = words.part(start, min(start + FIT_CHAINS * RUN, len(label)))
+            guess, moves = model.marginals(model.emissions(some), *_chains(np.zeros(len(some.keys), np.int64)), count_moves=True)
+            error = truth[start:start + len(guess)] - guess
+            owner = np.repeat(np.arange(len(guess)), np.diff(np.r_[some.starts, len(some.trigrams)]))
+            entry = model.lexicon_entry(some)
+            slopes[2] -= moves
+            for j in range(k):
+                slopes[0][:, j] += np.bincount(some.trigrams, error[owner, j], 1 << TRIGRAM_BITS)
+                slopes[1][:, j] += np.bincount(entry, error[:, j], len(frequent) + 1)
         for i, (weights, slope) in enumerate(zip((model.trigrams, model.lexicon_weights, model.moves), slopes)):
             squares[i] = squares[i] + slope**2
             weights += 0.3 * slope / np.sqrt(squares[i])
@@ -159,14 +166,25 @@ def fit_tagger(rows: list[tuple[str, str]], seed: int = 0) -> Tagger | None:
 
 
 def learn_languages(labelled: DataFrame) -> Tagger | None:
-    """Fit on ``labelled(text, lang)``: one random passage from each of at most SAMPLE_TEXTS rows."""
-    at = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    rows = (
-        labelled.where("lang is not null and text is not null")
-        .select(F.substring("text", at, F.lit(SAMPLE_CHARS)).alias("text"), "lang", F.xxhash64("text", F.lit(1)).alias("_draw"))
-        .orderBy("_draw", "lang").limit(SAMPLE_TEXTS).collect()
+    """Fit on ``labelled(text, lang)``: one random passage from each of about SAMPLE_TEXTS different texts.
+
+    Every language gets the same share of them, or all its texts if it has
+    fewer, and copies count once. Only about as many passages reach the
+    driver as are used, however many rows and partitions there are.
+    """
+    draw, at = F.xxhash64("text", F.lit(1)), F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", draw.alias("draw"))
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    quota = max(SAMPLE_TEXTS // max(len(sizes), 1), LEAST_TEXTS)
+    large = {lang: 1.2 * quota / n for lang, n in sizes.items() if n > quota}
+    limit = F.lit(1.0)
+    for lang, share in large.items():
+        limit = F.when(F.col("lang") == lang, share).otherwise(limit)
+    drawn = (
+        rows.where(F.col("draw") / 2.0**64 + 0.5 <= limit)
+        .groupBy("lang", "draw").agg(F.first(F.substring("text", at.cast("int") + 1, F.lit(SAMPLE_CHARS))).alias("text")).collect()
     )
-    return fit_tagger([(r["text"], r["lang"]) for r in rows])
+    return fit_tagger([(r["text"], r["lang"]) for r in sorted(drawn, key=lambda r: (r["lang"], r["draw"]))])
 
 
 def identify_language(docs: DataFrame, model: Tagger | None) -> DataFrame:

@@ -77,13 +77,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     is the document's number of words (null text: 0), target its source's
     number of words in the mix, and taken the words the mix takes of the
     document: its size times 0 to ``most``. The same rows and seed give the
-    same mix. Repeated rows are taken alike. One row per source is gathered on
+    same mix. Repeated rows are taken alike; rows without doc_id are told
+    apart by their texts. One row per source is gathered on
     the driver.
     """
     added = ("size", "source_size", "target", "taken")
     docs = docs.select(*[c for c in docs.columns if c not in added],
                        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-                       F.xxhash64(F.lit(seed), "doc_id").alias("_draw"))
+                       F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("_draw"))
     spark = docs.sparkSession
     sized = written(docs.select("source", "size", "_draw"), "mix-sizes")
     sources = sorted(((r["source"], r["n"]) for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()),
@@ -130,9 +131,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     chosen = lengths.alias("s").join(last.alias("p"), same, "left").select("s.source", "s.size", "rounds", "_last")
     return (
         docs.alias("s").join(F.broadcast(table).alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-        .select("s.*", "source_size", "target").alias("s")
+        .select("s.*", "t.source_size", "t.target").alias("s")
         .join(written(chosen, "mix-choice").alias("p"), same, "left")
-        .select("s.*", "rounds", (F.col("_draw") <= F.col("_last")).cast("long").alias("_part"))
-        .withColumn("taken", F.col("size") * (F.coalesce("rounds", F.lit(0)) + F.coalesce("_part", F.lit(0))))
-        .drop("_draw", "_part", "rounds")
+        .select("s.*", (F.col("s.size") * (
+            F.coalesce("p.rounds", F.lit(0)) + F.coalesce((F.col("s._draw") <= F.col("p._last")).cast("long"), F.lit(0)))).alias("taken"))
+        .drop("_draw")
     )

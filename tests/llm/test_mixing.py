@@ -48,3 +48,12 @@ def test_mix_meets_targets_and_repeats(spark):
     again = {r["doc_id"]: r["taken"] for r in mix_sources(df.repartition(5)).collect()}
     assert again == {r["doc_id"]: r["taken"] for r in got}
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_rows_without_id_and_a_column_of_any_name(spark):
+    rows = [(None, f"w{i} " * (i % 7 + 1), "ab"[i % 2], i) for i in range(400)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, rounds int")).collect()
+    assert len(got) == 400 and {r["rounds"] for r in got} == set(range(400))
+    for name in "ab":
+        of = [r for r in got if r["source"] == name]
+        assert sum(r["taken"] for r in of) == pytest.approx(of[0]["target"], rel=0.05)

@@ -173,3 +173,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert {tuple(r) for r in got} == {(1, a), (2, b), (3, c), (3, d), (None, "y z")} and len(got) == 5
+
+
+def test_rare_languages_are_learned_from_many_partitions(spark):
+    rnd = random.Random(10)
+    third = "los las una para como pero más este entre cuando muy sin sobre también hasta".split()
+    rows = [(_prose(rnd, EN, 8), "en") for _ in range(15_000)] + [("the same text " * 9, "en")] * 5000
+    rows += [(_prose(rnd, third, 60), "es") for _ in range(3)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string").repartition(40))
+    tests = spark.createDataFrame([(_prose(rnd, third, 30),), (_prose(rnd, EN, 30),)], "text string")
+    assert [r["lang_pred"] for r in identify_language(tests, model).collect()] == ["es", "en"]
