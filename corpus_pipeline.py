@@ -14,7 +14,7 @@ from eavshift.llm.language import UNKNOWN, identify_language, learn_languages
 from eavshift.llm.mixing import mix_sources
 from eavshift.llm.ngram_join import similar_groups
 from eavshift.llm.personal_data import mask_personal_data
-from eavshift.workspace import written
+from eavshift.workspace import cleared, written
 
 
 def keep_written_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,17 +36,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     row = F.xxhash64("doc_id", "text")
     keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row")).alias("doc_id"), "text")
-    copies = (
-        written(similar_groups(keyed), "near-duplicates").where("doc_id.row <> component_id.row")
-        .select(F.col("doc_id.row").alias("_row")).distinct()
-    )
-    docs = docs.withColumn("_row", row)
-    repeated = docs.groupBy("_row").count().where("count > 1").select("_row")
-    rest = docs.join(copies, "_row", "left_anti")
+    with cleared(spark):
+        copies = written(
+            similar_groups(keyed).where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("row")).distinct(),
+            "near-duplicates", result=True)
+    docs = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    repeated = docs.groupBy("row").count().where("count > 1").select("row")
+    rest = docs.join(copies, "row", "left_anti")
     return (
-        rest.join(repeated, "_row", "left_anti")
-        .unionByName(rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-        .drop("_row")
+        rest.join(repeated, "row", "left_anti")
+        .unionByName(rest.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+        .select("doc.*")
     )
 
 
@@ -79,6 +79,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"corpus-{name}")
-    return docs
+    *before, (last, finish) = STAGES
+    with cleared(spark):
+        for name, stage in before:
+            with cleared(spark):
+                docs = written(stage(spark, docs, folder), f"corpus-{name}", result=True)
+        return written(finish(spark, docs, folder), f"corpus-{last}", result=True)
