@@ -1,9 +1,10 @@
 """Language-model scores of documents by stupid backoff, with counts from the corpus itself.
 
-Every word and word pair is counted, under a 64-bit hash, in a table
-partitioned by ranges of the hashes: each block of documents sends every
-distinct one once, to its partition, and gets the corpus count back. A document
-never vouches for itself: its own occurrences are taken off every count.
+Documents are taken together in blocks. Each block gives one row for every
+n-gram it holds, under a 64-bit hash, and these rows are summed by n-gram over
+the corpus. The sums are joined to the blocks again, and each document's
+scores are added up. A document never vouches for itself: its own occurrences
+are taken off every count.
 """
 
 from __future__ import annotations
@@ -12,32 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavshift.workspace import written
 from eavshift.llm.text import chunks, mix, utf8, words
+from eavshift.workspace import cleared, written
 
 ORDER = 2  # words in the longest n-grams counted
 BACKOFF = 0.4
-BLOCK_BYTES = 8 << 20  # text whose distinct n-grams are sent together
-PART_WORDS = 2_000_000  # words of the corpus per partition of the count table
+BLOCK_BYTES = 8 << 20  # text whose n-grams are counted together first
+ROWS = 1 << 18  # of a record batch
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit values, compressed byte plane by byte plane, after their number."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).reshape(-1).view(dtype)
-
-
-def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
+def _grams(hashes: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
     """The n-grams of some texts, from their words' hashes.
 
     Returns the distinct hashes in order, for each length the places of the
@@ -46,7 +35,7 @@ def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.n
     """
     within = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
     places, grams = [np.arange(len(hashes))], [hashes]
-    for n in range(1, ORDER):
+    for n in range(1, order):
         longer = np.zeros_like(hashes)
         longer[1:] = mix(grams[-1][:-1] * _STEP + hashes[1:])
         places.append(np.flatnonzero(within >= n))
@@ -60,24 +49,32 @@ def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.n
     return distinct, places, ends, own
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's number, its words' hashes, and where each text's words start, with the end last."""
-    for batch in batches:
-        for block, first, known, numbers in zip(*(batch[c].to_pylist() for c in ("block", "first", "known", "numbers"))):
-            yield block, _unpack(known, np.uint64)[_unpack(numbers)], _unpack(first)
+def _list(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+
+
+def _block(table: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's words, and where each text's words start, with the end last."""
+    known, numbers, first = (table[c][row].values.to_numpy() for c in ("known", "numbers", "first"))
+    return known.view(np.uint64)[numbers], first.astype(np.int64)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every row of ``docs(doc_id, text)``.
 
     log_score sums the natural logarithm of each word's score: the share of
-    the previous word's occurrences that this word follows or, where no other
-    document has the pair, BACKOFF times the word's share of the corpus. A
-    count that only this document adds to is taken as 1. A text without words,
-    or a null one, scores 0 and has a null mean. Repeated rows count as
-    different documents. Other columns are ignored.
+    the occurrences of the ``order`` - 1 words before it that this word follows
+    or, where no other document has that n-gram or fewer words stand before,
+    BACKOFF times its score after one word less; at last its share of the corpus. A count that only this
+    document adds to is taken as 1. A text without words, or a null one,
+    scores 0 and has a null mean. Repeated rows count as different documents.
+    Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    with cleared(docs.sparkSession):
+        return written(_scores(docs.select("doc_id", "text"), order), "lm-scores", result=True)
+
+
+def _scores(docs: DataFrame, order: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,65 +84,62 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 known, numbers = np.unique(np.concatenate([hashes for hashes, _ in found]), return_inverse=True)
                 first = np.r_[0, np.cumsum(np.concatenate([np.diff(starts) for _, starts in found]))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block["doc_id"]),
-                     pa.array([len(numbers)]), *(pa.array([_pack(x)]) for x in (first, known, numbers))],
+                    [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block["doc_id"]), pa.array([len(numbers)]),
+                     _list(first.astype(np.int32)), _list(known.view(np.int64)), _list(numbers.astype(np.int32))],
                     ["ids", "n", "first", "known", "numbers"])
 
     blocks = written(
-        docs.mapInArrow(encode, f"ids array<{id_type}>, n long, first binary, known binary, numbers binary")
+        docs.mapInArrow(encode, f"ids array<{id_type}>, n long, first array<int>, known array<long>, numbers array<int>")
         .withColumn("block", F.monotonically_increasing_id()), "lm-blocks")
     total = blocks.agg(F.sum("n")).first()[0] or 0
-    parts = max(1, -(-total // PART_WORDS))
-    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, hashes, first in _blocks(batches):
-            distinct, _, _, own = _grams(hashes, first)
-            cuts = np.searchsorted(distinct, bounds)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts)), pa.array([block] * parts),
-                 pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(distinct, cuts)]),
-                 pa.array([_pack(x) for x in np.split(own, cuts)])], ["part", "block", "grams", "own"])
-
-    def total_up(table: pa.Table) -> pa.Table:
-        grams = [np.cumsum(_unpack(x, np.uint64)) for x in table["grams"].to_pylist()]
-        own = np.concatenate([_unpack(x) for x in table["own"].to_pylist()])
-        _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        sums = np.bincount(which, own)[which].astype(np.int64) if len(which) else own
-        each = np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
-        return pa.table({"block": table["block"], "part": table["part"], "counts": pa.array([_pack(x) for x in each])})
-
-    returned = (
-        blocks.select("block", "first", "known", "numbers")
-        .mapInArrow(spread, "part long, block long, grams binary, own binary")
-        .groupBy("part").applyInArrow(total_up, "block long, part long, counts binary")
-        .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("counts"))
-    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, hashes, first), ids, counts in zip(_blocks([batch]), batch["ids"], batch["counts"].to_pylist()):
-                _, places, ends, _ = _grams(hashes, first)
-                corpus = np.concatenate([_unpack(x["counts"]) for x in counts])
-                n = np.diff(first)
-                text = np.repeat(np.arange(len(n)), n)
-                value = shorter = None
+            for row, block in enumerate(batch["block"].to_pylist()):
+                hashes, first = _block(batch, row)
+                distinct, places, ends, own = _grams(hashes, first, order)
+                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                several = np.zeros(len(distinct), bool)
                 for at, end in zip(places, ends):
-                    other = np.zeros(len(text), np.int64)
-                    other[at] = corpus[end[at]] - _own(text[at], end[at])
-                    if value is None:
-                        value = np.maximum(other, 1) / max(total, 1)
-                    else:
-                        value *= BACKOFF
-                        at = at[other[at] > 0]
-                        value[at] = other[at] / np.maximum(shorter[at - 1], 1)
-                    shorter = other
-                sums = np.bincount(text, np.minimum(np.log(value), 0), len(n))
-                mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.values, pa.array(n), pa.array(sums), mean], ["doc_id", "n_words", "log_score", "mean_log_score"])
+                    one = np.zeros(len(distinct), np.int64)
+                    one[end[at]] = text[at]
+                    several[end[at]] |= one[end[at]] != text[at]
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(distinct), block)), pa.array(distinct.view(np.int64)), pa.array(own), pa.array(several)],
+                    ["block", "gram", "own", "several"])
+                yield from (rows.slice(i, ROWS) for i in range(0, rows.num_rows, ROWS))
+
+    # a block has an n-gram once, so even the most frequent one has no more rows than there are blocks
+    counts = (
+        blocks.select("block", "first", "known", "numbers").mapInArrow(explode, "block long, gram long, own long, several boolean")
+        .withColumn("total", F.sum("own").over(Window.partitionBy("gram")))
+        .where("several or total > own").select("block", "gram", "total")
+    )
 
-    return blocks.join(returned, "block").select("block", "ids", "first", "known", "numbers", "counts").mapInArrow(
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        hashes, first = _block(block)
+        distinct, places, ends, corpus = _grams(hashes, first, order)
+        corpus = corpus.copy()
+        corpus[np.searchsorted(distinct, counts["gram"].to_numpy().view(np.uint64))] = counts["total"].to_numpy()
+        n = np.diff(first)
+        text = np.repeat(np.arange(len(n)), n)
+        value = shorter = None
+        for at, end in zip(places, ends):
+            other = np.zeros(len(text), np.int64)
+            other[at] = corpus[end[at]] - _own(text[at], end[at])
+            if value is None:
+                value = np.maximum(other, 1) / max(total, 1)
+            else:
+                value *= BACKOFF
+                at = at[other[at] > 0]
+                value[at] = other[at] / np.maximum(shorter[at - 1], 1)
+            shorter = other
+        sums = np.bincount(text, np.minimum(np.log(value), 0), len(n))
+        return pa.table({
+            "doc_id": block["ids"][0].values, "n_words": n, "log_score": sums,
+            "mean_log_score": pa.array(sums / np.maximum(n, 1), mask=n == 0)})
+
+    return blocks.drop("n").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, n_words long, log_score double, mean_log_score double")
 
 

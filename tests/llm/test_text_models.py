@@ -89,21 +89,27 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert row["lang_pred"] == "en" and 0.5 < row["score"] < 0.75
 
 
-def test_backoff_scores_equal_a_plain_count(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_backoff_scores_equal_a_plain_count(spark, order):
     rnd = random.Random(4)
     rows = [(i, _prose(rnd, EN, rnd.randint(0, 30))) for i in range(80)] + [(80, None), (80, "the the the"), (80, "the the the")]
     texts = [(t or "").split() for _, t in rows]
-    one, two = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
-    total, want = sum(one.values()), []
+    grams = lambda t: Counter(tuple(t[i:i + n]) for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    corpus, want = sum(map(grams, texts), Counter()), []
+    total = sum(map(len, texts))
     for (doc_id, _), t in zip(rows, texts):
-        own, pairs, score = Counter(t), Counter(zip(t, t[1:])), 0.0
-        for i, w in enumerate(t):
-            pair = two[t[i - 1], w] - pairs[t[i - 1], w] if i else 0
-            score += min(0, math.log(pair / max(one[t[i - 1]] - own[t[i - 1]], 1)) if pair > 0
-                         else math.log(BACKOFF * max(one[w] - own[w], 1) / total))
+        others, score = corpus - grams(t), 0.0
+
+        def share(i, n):
+            if n == 1:
+                return max(others[t[i],], 1) / total
+            seen = others[tuple(t[i - n + 1:i + 1])] if i >= n - 1 else 0
+            return seen / max(others[tuple(t[i - n + 1:i])], 1) if seen else BACKOFF * share(i, n - 1)
+
+        score = sum(min(0, math.log(share(i, order))) for i in range(len(t)))
         want.append((doc_id, len(t), round(score, 6)))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert sorted((r[0], r[1], round(r[2], 6)) for r in score_texts(df).collect()) == sorted(want)
+    assert sorted((r[0], r[1], round(r[2], 6)) for r in score_texts(df, order).collect()) == sorted(want)
     assert score_texts(df.limit(0)).count() == 0
 
 
