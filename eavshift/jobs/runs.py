@@ -229,9 +229,13 @@ def resume_by_match_counter(spark: SparkSession, folder: str, job: str = "profil
 
     The counter counts matches, not rows, so it lags behind after any unmatched
     row and the resumed walk repeats work. Without an explicit ``counter`` it is
-    the number of matched ID-map rows up to ``job``'s recorded high key.
+    the one that ``job`` saved or, if it saved none, the number of matched
+    ID-map rows up to its recorded high key.
     """
     inputs = load_inputs(spark, folder)
+    if counter is None:
+        saved = inputs.counters.where(F.col("job") == F.lit(job)).select("matches").first()
+        counter = saved["matches"] if saved else None
     if counter is None:
         high = inputs.marks.where(F.col("job") == F.lit(job)).agg(F.max("high_key")).first()[0]
         counter = matches_up_to(inputs.id_map, inputs.profiles, high)

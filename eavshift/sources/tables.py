@@ -14,6 +14,7 @@ ATTRIBUTES = "profile_attributes"
 PROFILES = "user_profiles"
 FIELDS = "profile_fields"
 MARKS = "resume_marks"
+COUNTERS = "match_counters"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,6 +70,11 @@ class FolderInputs:
     def marks(self) -> DataFrame:
         return read_optional(self._spark, table_path(self._folder, MARKS), LEDGER_SCHEMA)
 
+    @cached_property
+    def counters(self) -> DataFrame:
+        """The match counters that the original job saved (job, matches)."""
+        return read_optional(self._spark, table_path(self._folder, COUNTERS), "job string, matches bigint")
+
 
 def load_inputs(spark: SparkSession, folder: str) -> FolderInputs:
     """The tables in ``folder`` (``<name>.parquet`` each); a job needs only those it reads."""

@@ -42,6 +42,25 @@ def test_the_same_call_succeeds_after_a_crash_before_the_ledger_row(spark, odd,
     assert ProgressLedger(spark, f"{out}/l").read().count() == before
 
 
+@pytest.mark.parametrize("widths", [(1000, 3000), (1500, 1000)])
+def test_batches_of_another_width_go_on_where_the_last_run_stopped(spark, odd, tmp_path, monkeypatch, widths):
+    out, inputs = str(tmp_path), load_inputs(spark, odd)
+    write, left = ProgressLedger.append, [2]
+
+    def stop_later(*args):
+        left[0] -= 1
+        if left[0] < 0:
+            raise RuntimeError("crash")
+        return write(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(ProgressLedger, "append", stop_later)
+        with pytest.raises(RuntimeError):
+            P.batched(inputs, out, widths[0], ledger_path=f"{out}/l")
+    got = P.batched(inputs, out, widths[1], ledger_path=f"{out}/l")
+    assert _rows(got) == _rows(P.upsert_snapshot(inputs, f"{out}/whole"))
+
+
 def test_recorded_times_are_right_in_any_local_zone(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
