@@ -74,3 +74,19 @@ def legacy_archive(spark: SparkSession, folder: str, out: str | None = None) ->
         "legacy_id", "fieldid", "value", "seq", "changed_at", outcome.alias("outcome"))
     write_snapshot(told.where("outcome <> 'migrated'"), f"{out or new_run_folder(spark, 'legacy_archive')}/archive")
     return told
+
+
+def undo_migration(before: DataFrame, migrated: DataFrame, live: DataFrame, out: str | None = None) -> DataFrame:
+    """``live`` with the migration from ``before`` to ``migrated`` undone, written as a new snapshot.
+
+    A value that is still the migrated one (null equals null) becomes what it
+    was before. Values changed since then stay, as do profiles added since;
+    deleted profiles do not come back. Doing it twice changes nothing more.
+    """
+    key, columns = PROFILE_SPEC.key, [c for c in PROFILE_SPEC.columns if c != PROFILE_SPEC.key]
+    both = migrated.select(key, F.struct(*columns).alias("_new")).join(before.select(key, F.struct(*columns).alias("_old")), key)
+    undone = live.join(both, key, "left").select(*[
+        F.col(c) if c == key else
+        F.when(F.col("_new").isNotNull() & F.col(c).eqNullSafe(F.col(f"_new.{c}")), F.col(f"_old.{c}")).otherwise(F.col(c)).alias(c)
+        for c in PROFILE_SPEC.columns])
+    return write_snapshot(undone, f"{out or new_run_folder(live.sparkSession, 'undo_migration')}/undone")

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from eavshift.jobs.closing import typed_profiles
+from eavshift.jobs.closing import typed_profiles, undo_migration
 from eavshift.jobs.runs import upsert_snapshot
 from eavshift.operators.texttime import read_date, read_time
+from eavshift.sources.tables import load_inputs
 
 DATES = {
     " 1990-02-28 ": (1990, 2, 28), "03/04/1985": (1985, 4, 3), "31/02/1990": None, "1990-02-30": None, "0000-01-01": None,
@@ -43,3 +44,20 @@ def test_typed_table_has_the_rest_verbatim(spark, data_dir):
     joined = typed.alias("t").join(plain.alias("p"), "userid")
     for c in ("birthdate", "creationdate", "lastupdated"):
         assert joined.where(f"(p.{c} is not null and t.{c} is null) <> array_contains(unreadable, '{c}')").count() == 0
+
+
+def test_undo_keeps_what_changed_since(spark, data_dir):
+    before, migrated = load_inputs(spark, f"{data_dir}/odd").profiles, upsert_snapshot(spark, f"{data_dir}/odd")
+    rows = lambda df: {r["userid"]: r.asDict() for r in df.select(*migrated.columns).collect()}
+    assert rows(undo_migration(before, migrated, migrated)) == rows(before)
+    live = rows(migrated)
+    ids = sorted(live)
+    for i in ids[:20]:
+        live[i] = live[i] | {"location": "edited", "title": None}
+    for i in ids[20:40]:
+        del live[i]
+    live["new"] = dict.fromkeys(migrated.columns) | {"userid": "new"}
+    old, new = rows(before), rows(migrated)
+    want = {i: {c: old[i][c] if i in new and v == new[i][c] else v for c, v in row.items()} for i, row in live.items()}
+    undone = undo_migration(before, migrated, spark.createDataFrame([tuple(r[c] for c in migrated.columns) for r in live.values()], migrated.schema))
+    assert rows(undone) == want == rows(undo_migration(before, migrated, undone))
