@@ -52,6 +52,11 @@ def filled_count(columns: Iterable[str | Column]) -> Column:
     return out.cast("int")
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without Unicode white space at its ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def typed_null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)
 

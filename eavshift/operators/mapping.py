@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from eavshift.functions.columns import count_where
+from eavshift.functions.columns import count_where, stripped
 from eavshift.operators.resolve import mapping_pairs, matched_mappings
 
 MAP_ROW = ("legacy_id", "profile_id", "username")
@@ -91,8 +91,7 @@ def orphans(id_map: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def normalised_id(c) -> F.Column:
     """Text with surrounding Unicode white space removed and lower-cased."""
-    trimmed = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
-    return F.lower(trimmed)
+    return F.lower(stripped(c))
 
 
 def recoverable(id_map: DataFrame, profiles: DataFrame, key: str = "userid") -> DataFrame:
