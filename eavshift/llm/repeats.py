@@ -6,7 +6,8 @@ has an anchor, the GRAM bytes in it whose hash is smallest; the same string has
 the same anchor wherever it stands. Strings can only be equal where anchors
 are, so:
 
-1. Anchors are grouped by their bytes. Those that occur once are done.
+1. Anchors are counted by their bytes. Those that occur once are done. The most
+   frequent ones are looked up where they are; only the others are shuffled.
 2. All strings of an anchor lie in one stretch of text around it. Where a whole
    stretch recurs, so do all its strings.
 3. What remains are stretches at the edges of repeated passages. Only their
@@ -29,20 +30,21 @@ from eavshift.llm.text import RunHashes, chunks, mix, utf8
 GRAM = 100
 CHUNK = 2 << 20
 BROADCAST_ROWS = 1_000_000  # 24 MB of spans
+SHARES = 10_000  # a key with more than this fraction of all rows is looked up without a shuffle
+PLACE_BITS = np.uint64(32)  # of an anchor's key; the other bits are its hash's, as many in every slice of text
 _CODE = np.random.RandomState(11).permutation(256).astype(np.uint64) * np.uint64(0xA0761D6478BD642F) + np.uint64(1)
 
 
 def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` grams the place of its smallest, the first of equals."""
-    bits = np.uint64(max(len(grams), 2).bit_length())
     keys = np.full(-(-len(grams) // width) * width + width, 2**64 - 1, np.uint64)
-    keys[:len(grams)] = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
+    keys[:len(grams)] = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     rows = keys.reshape(-1, width)
     ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(rows, axis=1).ravel()
     n = len(grams) - width + 1
     least = np.minimum(ahead[:n], behind[width - 1:width - 1 + n])
-    return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
 def _stretches(part: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
@@ -90,6 +92,18 @@ def _with(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(lists) if few <= BROADCAST_ROWS else lists, "key", how)
 
 
+def _looked_up(rows: DataFrame, table: DataFrame, on: list[str], size: str) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per key and says in ``size`` how many of ``rows`` have it.
+
+    Fewer than SHARES keys can hold more than that fraction of all rows. They
+    are broadcast, so that no task of the shuffle gets a frequent key.
+    """
+    most = (table.agg(F.sum(size)).first()[0] or 0) / SHARES
+    frequent = F.broadcast(table.where(F.col(size) > most))
+    others = rows.join(frequent.select(*on), on, "left_anti").join(table.where(F.col(size) <= most), on)
+    return rows.join(frequent, on).unionByName(others)
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, gram: int = GRAM) -> DataFrame:
     """(key, spans) of the texts of ``docs(key, text)`` that hold strings of ``length`` bytes found elsewhere too.
 
@@ -102,15 +116,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = GRAM) -> Data
             for part in chunks(batch, "text", CHUNK):
                 yield _stretches(part, length, gram)
 
-    # one shuffle by anchor serves the counts and the join with them
-    all_ = docs.mapInArrow(anchors, "key long, start long, n long, gram long, stretch long").repartition("gram")
-    counts = all_.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("copies"))
-    totals = counts.groupBy("gram").agg(F.sum("copies").alias("anchors"), F.min("copies").alias("fewest"))
+    all_ = docs.mapInArrow(anchors, "key long, start long, n long, gram long, stretch long")
+    several = written(all_.groupBy("gram").agg(F.count(F.lit(1)).alias("anchors")).where("anchors > 1"), "repeat-grams")
+    again = written(_looked_up(all_, several, ["gram"], "anchors").drop("anchors"), "repeat-anchors")
+    counts = written(again.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("copies")), "repeat-stretches")
+    fewest = written(
+        counts.groupBy("gram").agg(F.count(F.lit(1)).alias("stretches"), (F.min("copies") == 1).alias("edge")), "repeat-fewest")
+    kinds = written(_looked_up(counts, fewest, ["gram"], "stretches").drop("stretches"), "repeat-kinds")
     found = written(
-        all_.join(counts, ["gram", "stretch"]).join(totals.where("anchors > 1"), "gram")
-        .select("key", "start", "n", "stretch", "copies", (F.col("fewest") == 1).alias("edge")),
-        "repeat-anchors",
-    )
+        _looked_up(again, kinds, ["gram", "stretch"], "copies").select("key", "start", "n", "stretch", "copies", "edge"), "repeats")
     whole = found.where("copies > 1").select("key", "start", "n").distinct()
 
     # at the edges, each different stretch stands for its copies
@@ -134,8 +148,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = GRAM) -> Data
         _with(docs, lists, "inner").select("key", "text", "spans")
         .mapInArrow(strings, "string long, key long, start long, copies long").repartition("string")
     )
-    again = each.groupBy("string").agg(F.sum("copies").alias("places")).where("places > 1")
-    edges = each.where("copies = 1").join(again, "string").select("key", "start", F.lit(1).cast("long").alias("n"))
+    shared = each.groupBy("string").agg(F.sum("copies").alias("places")).where("places > 1")
+    edges = each.where("copies = 1").join(shared, "string").select("key", "start", F.lit(1).cast("long").alias("n"))
     return whole.unionByName(edges).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from eavshift.llm import repeats
 from eavshift.llm.repeats import remove_repeats
 
 
@@ -37,8 +38,9 @@ def _texts(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_removed_bytes_equal_those_of_a_full_count(spark, seed):
+@pytest.mark.parametrize("seed,shares", [(1, 10_000), (2, 30)])  # with few shares, most strings are shuffled
+def test_removed_bytes_equal_those_of_a_full_count(spark, monkeypatch, seed, shares):
+    monkeypatch.setattr(repeats, "SHARES", shares)
     rows = _texts(seed)
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int").repartition(3)
     got = {r[0]: (*r[:4], bytes(r[4])) for r in remove_repeats(df).collect()}
