@@ -62,3 +62,27 @@ def test_masking_covers_overlaps_and_keeps_the_rest(spark):
     # a card number within a phone number: covered once, from the start of the phone number
     df = spark.createDataFrame([("x +4 (4000000000006) 1 y 4111 1111 1111 1111 z",)], "text string")
     assert mask_personal_data(df).first()["text"] == "x <phone> y <card> z"
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    number = "GB82WEST12345698765432"
+    texts = [f"{number} Please pay", f"to {number} BIC DEUTDEFF", f"{number} 5 items", f"{number}.", "NO93 8601 1117 947 OK", f"{number}X", f"x{number}",
+             "GB82WEST1234569876543", "ZZ82WEST12345698765432"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [[r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"] for r in find_personal_data(df).orderBy("i").collect()]
+    assert got == [[number]] * 4 + [["NO93 8601 1117 947"]] + [[]] * 4
+
+
+def test_nearby_words_decide_what_is_masked(spark):
+    texts = ["version 10.1.2.3 release", "server 10.1.2.3", "at 10.1.2.3", "score +12345678 to 0", "call +12345678", "order 4111111111111111"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r["text"] for r in mask_personal_data(df).orderBy("i").collect()]
+    assert got == [texts[0], "server <ip>", "at <ip>", texts[3], "call <phone>", "order <card>"]
+
+
+def test_columns_of_any_name_are_kept_and_empty_tables_work(spark):
+    names = ["text", "_spans", "_hits_email", "_pieces_ip", "___", "spans"]
+    df = spark.createDataFrame([("mail a@b.c", *names[1:])], ", ".join(f"{n} string" for n in names))
+    assert tuple(mask_personal_data(df).first()) == ("mail <email>", *names[1:])
+    assert tuple(find_personal_data(df).first())[:5] == ("mail a@b.c", *names[1:5])
+    assert mask_personal_data(df.limit(0)).collect() == find_personal_data(df.limit(0)).collect() == []
