@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavshift.workspace import written
+from eavshift.workspace import cleared, written
 from eavshift.llm.text import RunHashes, chunks, mix, utf8
 
 GRAM = 100
@@ -117,14 +117,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, gram: int = GRAM) -> Data
                 yield _stretches(part, length, gram)
 
     all_ = docs.mapInArrow(anchors, "key long, start long, n long, gram long, stretch long")
-    several = written(all_.groupBy("gram").agg(F.count(F.lit(1)).alias("anchors")).where("anchors > 1"), "repeat-grams")
-    again = written(_looked_up(all_, several, ["gram"], "anchors").drop("anchors"), "repeat-anchors")
-    counts = written(again.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("copies")), "repeat-stretches")
-    fewest = written(
-        counts.groupBy("gram").agg(F.count(F.lit(1)).alias("stretches"), (F.min("copies") == 1).alias("edge")), "repeat-fewest")
-    kinds = written(_looked_up(counts, fewest, ["gram"], "stretches").drop("stretches"), "repeat-kinds")
-    found = written(
-        _looked_up(again, kinds, ["gram", "stretch"], "copies").select("key", "start", "n", "stretch", "copies", "edge"), "repeats")
+    with cleared(docs.sparkSession):
+        several = written(all_.groupBy("gram").agg(F.count(F.lit(1)).alias("anchors")).where("anchors > 1"), "repeat-grams")
+        again = written(_looked_up(all_, several, ["gram"], "anchors").drop("anchors"), "repeat-anchors")
+        counts = written(again.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("copies")), "repeat-stretches")
+        fewest = written(
+            counts.groupBy("gram").agg(F.count(F.lit(1)).alias("stretches"), (F.min("copies") == 1).alias("edge")), "repeat-fewest")
+        kinds = written(_looked_up(counts, fewest, ["gram"], "stretches").drop("stretches"), "repeat-kinds")
+        found = written(
+            _looked_up(again, kinds, ["gram", "stretch"], "copies").select("key", "start", "n", "stretch", "copies", "edge"), "repeats", result=True)
     whole = found.where("copies > 1").select("key", "start", "n").distinct()
 
     # at the edges, each different stretch stands for its copies
