@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from eavshift.operators import audit as A
 from eavshift.operators.progress import key_range_batches, latest_per_job, ledger_anomalies as anomalies, progress_by_batch, skip_first
 from eavshift.operators.replay import matches_up_to, replay_writes
-from eavshift.operators.reshape import last_row_records, merge_records, pivot_and_last
+from eavshift.operators.reshape import records_of_both_modes
 from eavshift.operators.quality import decoded_rows, unique_rows
 from eavshift.operators.resolve import matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.store import ProgressLedger, write_snapshot
 from eavshift.sources.tables import load_inputs
-from eavshift.spec import PROFILE_SPEC
 from eavshift.workspace import new_run_folder
 
 
@@ -148,12 +147,10 @@ def profiles_not_rewritten(spark: SparkSession, folder: str) -> DataFrame:
     return A.not_rewritten(inputs.profiles, matched, A.rows_per_user(inputs.attributes, inputs.fields))
 
 
-def _merge_and_last_row(spark: SparkSession, folder: str):
-    """Quarantine-mode records of both modes, built from one aggregation of the profile state."""
+def _both_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rewritten profile as stored and as either mode writes it, unknown field ids set aside."""
     inputs = load_inputs(spark, folder)
-    state = plan_backfill(inputs, "merge", "quarantine").state
-    pivot, last = pivot_and_last(state, PROFILE_SPEC.routed_names)
-    return inputs, merge_records(pivot, inputs.profiles), last_row_records(last, inputs.profiles)
+    return records_of_both_modes(plan_backfill(inputs, "merge", "quarantine").state, inputs.profiles)
 
 
 def backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +161,12 @@ def backfill_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per mode and column: records that change it, fill it or erase it."""
-    inputs, merge, last = _merge_and_last_row(spark, folder)
-    return A.change_counts(merge, inputs.profiles, "merge").unionByName(
-        A.change_counts(last, inputs.profiles, "last_row")
-    )
+    return A.change_counts(_both_modes(spark, folder))
 
 
 def mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles whose last-row and merge records differ, with the differing column names."""
-    _, merge, last = _merge_and_last_row(spark, folder)
-    return A.record_differences(last, merge)
+    return A.mode_differences(_both_modes(spark, folder))
 
 
 def value_sources(spark: SparkSession, folder: str) -> DataFrame:

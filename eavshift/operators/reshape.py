@@ -82,15 +82,6 @@ def last_rows(pstate: DataFrame) -> DataFrame:
     )
 
 
-def pivot_and_last(pstate: DataFrame, names) -> tuple[DataFrame, DataFrame]:
-    """Both modes' per-profile inputs from one aggregation: (pivot_latest, last_rows) without ``_touched_seq``.
-
-    Comparing the modes needs both; one shuffle of the profile state serves them.
-    """
-    both = pstate.groupBy("profile_id").agg(*_pivot_aggs(names), _last_winner())
-    return both.select("profile_id", *names), both.select(*LAST_ROW_COLUMNS)
-
-
 def _record(profile_cols: dict[str, Column], routed: dict[str, Column], spec: MigrationSpec,
             key: Column) -> list[Column]:
     out = []
@@ -129,6 +120,21 @@ def last_row_records(last: DataFrame, profiles: DataFrame, spec: MigrationSpec =
     return joined.select(*_record(old, routed, spec, F.col("profile_id")), *extra)
 
 
+def records_of_both_modes(pstate: DataFrame, profiles: DataFrame, spec: MigrationSpec = PROFILE_SPEC) -> DataFrame:
+    """One row per rewritten profile with the structs ``stored``, ``merge`` and ``last_row``.
+
+    They hold the record as it is and as each mode writes it. One aggregation
+    of the history and one join with the profiles serve all three.
+    """
+    both = pstate.groupBy("profile_id").agg(*_pivot_aggs(spec.routed_names), _last_winner())
+    joined = both.join(profiles.select(F.struct(*spec.columns).alias("stored")), F.col("profile_id") == F.col(f"stored.{spec.key}"))
+    old = {c: F.col(f"stored.{c}") for c in spec.columns}
+    merge = {c: F.coalesce(F.col(name), old[c]) for c, name in spec.routes.items()}
+    last = {c: F.when(F.col("_last.attribute") == F.lit(name), F.col("_last.value")) for c, name in spec.routes.items()}
+    return joined.select("stored", *[
+        F.struct(*_record(old, routed, spec, F.col("profile_id"))).alias(mode) for mode, routed in (("merge", merge), ("last_row", last))])
+
+
 def row_updates(decoded_pairs: DataFrame, profiles: DataFrame, spec: MigrationSpec = PROFILE_SPEC) -> DataFrame:
     """The full record each decoded row would write on its own, as the per-row writes did."""
     p = profiles.select(*[F.col(c).alias(f"_old_{c}") for c in spec.columns])

@@ -38,3 +38,10 @@ def test_attribute_scan_is_pruned_and_filtered(spark, folder):
     for line, schema in scans:
         assert "changed_at" not in schema
         assert "IsNotNull(legacy_id)" in line
+
+
+@pytest.mark.parametrize("job", [J.column_change_counts, J.mode_differences])
+def test_both_modes_are_compared_in_one_pass(spark, folder, job):
+    schemas = re.findall(r"ReadSchema: struct<(.*)", _plan(job(spark, folder)))  # long ones are cut short
+    assert sum("value:" in s for s in schemas) == 1  # the history
+    assert sum("biography:" in s for s in schemas) == 1  # the stored profiles
