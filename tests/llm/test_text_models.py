@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eavshift.llm import decontaminate
 from eavshift.llm.backoff import BACKOFF, score_texts
 from eavshift.llm.decontaminate import find_leaks
 from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shingles, merge, resemblance
@@ -62,6 +63,34 @@ def test_quoted_parts_of_an_item_are_leaks_wherever_they_begin(spark):
     assert [[x["item_id"] for x in r["leaks"]] for r in got] == want
 
 
+def test_blocks_of_a_large_benchmark_find_what_one_index_finds(spark, monkeypatch):
+    rnd = random.Random(11)
+    items = [(i, _prose(rnd, EN, rnd.choice([3, 20, 40, 120]))) for i in range(60)] + [(7, _prose(rnd, DE, 30)), (61, "")]
+    texts = [None, "", "x", *(_prose(rnd, EN, 30) + " " + " ".join(rnd.choice(items)[1] for _ in range(rnd.randint(0, 3)))
+                              for _ in range(60))]
+    texts += texts[3:9] + [_prose(rnd, EN, 50_000) + items[1][1]]  # repeated rows and one very long text
+    df = spark.createDataFrame([(i % 50, t, "kept") for i, t in enumerate(texts)], "doc_id int, text string, key string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda leaks: Counter((r["doc_id"], r["text"], r["key"], str(r["leaks"])) for r in leaks.collect())
+    one = found(find_leaks(df, benchmark))
+    for _, text, _, leaks in one:  # every item that stands whole in a text is found there
+        assert all(f"item_id={item}," in leaks for item, own in items if own and own in (text or ""))
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 5000)
+    many = find_leaks(df, benchmark)
+    assert found(many) == one
+    assert "MapInArrow" not in many._jdf.queryExecution().executedPlan().toString()
+    assert find_leaks(df.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Oslo"), (2, "42"), (3, "is it?"), (4, "..."), (5, "a"), (6, "oslo"), (7, " ")]
+    texts = ["In OSLO.", "Oslonian 142 and 420", "42", "This is it? ...", "is it", None, "Ü42, 42a 42"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [[(x["item_id"], x["start"], x["end"]) for x in r["leaks"]] for r in got] == [
+        [(1, 3, 7), (6, 3, 7)], [], [(2, 0, 2)], [(3, 5, 11)], [], [], [(2, 9, 11)]]
+
+
 def test_quality_is_learned_on_held_out_texts(spark):
     rnd = random.Random(2)
     junk = lambda n: rnd.choice([_prose(rnd, EN, n).upper() + "!!", "of " * n, " | ".join(_prose(rnd, EN, n).split())])
