@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavshift.llm.decontaminate import find_leaks
+from eavshift.llm.decontaminate import Q, find_leaks
 from eavshift.llm.language import UNKNOWN, identify_language, learn_languages
 from eavshift.llm.mixing import mix_sources
 from eavshift.llm.ngram_join import similar_groups
@@ -51,8 +51,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop documents that hold a benchmark item of at least Q characters; a shorter one, such as a number, proves no leak."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.length("text") >= Q)
+    leaks = find_leaks(docs, items)
     return leaks.where(F.size("leaks") == 0).select(*docs.columns)
 
 
