@@ -3,7 +3,9 @@
 Documents are counted by source and exact length. A source's whole rounds take
 every document once; what is left of its budget is spread over all lengths in
 proportion, and the last words are fitted by bounded-knapsack dynamic
-programming. Which documents of a length are taken is decided by a seeded hash.
+programming. A source of few documents, whose budget that misses, may repeat
+some of them more often than others. Which documents of a length are taken is
+decided by a seeded hash.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from eavshift.workspace import written
 
 FIT_WORDS = 1 << 16  # the dynamic programme covers budgets up to this; more is first filled with the longest documents
 HASH_BUCKETS = 1024
+NEAR = 0.005  # a budget missed by more than this share is fitted again with uneven repeats
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
@@ -70,6 +73,24 @@ def fit(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]
     return take
 
 
+def repeats(lengths: Sequence[int], counts: Sequence[int], budget: int, most: int) -> list[int]:
+    """How many documents of each length to take, repeats counted, each up to ``most`` times.
+
+    All documents are taken equally often or once more, unless that misses the
+    budget by more than NEAR and uneven repeats come closer.
+    """
+    total = sum(n * c for n, c in zip(lengths, counts))
+    rounds = min(most, budget // total) if total else 0
+    more = fit(lengths, counts, budget - rounds * total) if rounds < most else [0] * len(counts)
+    take = [rounds * c + m for c, m in zip(counts, more)]
+    words = sum(n * t for n, t in zip(lengths, take))
+    if budget - words > NEAR * budget:
+        uneven = fit(lengths, [most * c for c in counts], budget)
+        if sum(n * t for n, t in zip(lengths, uneven)) > words:
+            return uneven
+    return take
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
     """Add size, source_size, target and taken to ``docs(doc_id, text, source)``, replacing columns of those names.
 
@@ -96,15 +117,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
 
     def plan(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("size")
-        total, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
-        rounds = min(most, int(target // total))
-        part = fit(rows["size"].tolist(), rows["n"].tolist(), round(target - rounds * total)) if rounds < most else 0
-        return rows.assign(rounds=rounds, part=np.asarray(part, np.int64))[["source", "size", "rounds", "part"]]
+        n = rows["n"].to_numpy()
+        take = np.asarray(repeats(rows["size"].tolist(), n.tolist(), round(float(rows["target"].iloc[0])), most), np.int64)
+        return rows.assign(rounds=take // n, part=take % n)[["source", "size", "rounds", "part"]]
 
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
     lengths = (
         sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).alias("s")
-        .join(table.alias("t"), same).select("s.*", "source_size", "target")
+        .join(table.alias("t"), same).select("s.*", "target")
         .groupBy("source").applyInPandas(plan, "source string, size long, rounds long, part long")
     )
     lengths = written(lengths, "mix-plan")

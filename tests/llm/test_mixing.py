@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from eavshift.llm.mixing import fit, mix_sources, targets
+from eavshift.llm.mixing import fit, mix_sources, repeats, targets
 
 
 def test_targets_share_out_everything_within_the_limit():
@@ -30,6 +30,20 @@ def test_fit_is_the_best_subset_sum_of_what_is_left():
         assert got == max(s for s in sums if s <= budget)
 
 
+def test_few_documents_are_repeated_unevenly_to_come_near_the_budget():
+    rnd = random.Random(4)
+    for _ in range(80):
+        lengths = sorted(rnd.sample(range(5, 90), 3))
+        counts = [rnd.randint(1, 2) for _ in lengths]
+        budget = rnd.randint(1, 3 * sum(n * c for n, c in zip(lengths, counts)))
+        take = repeats(lengths, counts, budget, 3)
+        assert all(0 <= t <= 3 * c for t, c in zip(take, counts))
+        sums = {sum(n * t for n, t in zip(lengths, x)) for x in product(*[range(3 * c + 1) for c in counts])}
+        best = max(s for s in sums if s <= budget)
+        assert best - 0.005 * budget <= sum(n * t for n, t in zip(lengths, take)) <= budget
+    assert repeats([10, 20], [100, 100], 4500, 3) == [x + 100 for x in fit([10, 20], [100, 100], 1500)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rnd = random.Random(5)
     rows = [(i, " ".join(["w"] * rnd.choice([1, 3, 20, 50, 70])), rnd.choice(["a", "a", "a", "b", "é", None]), 0)
