@@ -63,6 +63,16 @@ def test_batches_equal_one_run(spark, odd, tmp_path):
     assert len(ledger) >= 2 and all(r["snapshot"] for r in ledger)
 
 
+def test_batches_write_only_what_they_change(spark, tmp_path):
+    folder, out = R.write_folder(spark, str(tmp_path / "tables")), str(tmp_path / "batched")
+    table = J.batched_backfill(spark, folder, width=1, out=out)
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, J.upsert_snapshot(spark, folder).collect()))
+    ledger = ProgressLedger(spark, f"{out}/ledger").read().orderBy("high_key").collect()
+    assert [r["high_key"] for r in ledger] == sorted({row[0] for row in R.ID_MAP})
+    changed = {r["high_key"]: [c["profile_id"] for c in spark.read.parquet(r["snapshot"]).collect()] for r in ledger}
+    assert {k: v for k, v in changed.items() if v} == {10: ["u1"], 11: ["u4"], 12: ["u4"], 16: ["u2"]}
+
+
 def test_keyed_store_replaces_by_key_and_reruns_change_nothing(spark, tmp_path):
     inputs = R.inputs(spark)
     records = plan_backfill(inputs, "merge").records
