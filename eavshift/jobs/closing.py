@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavshift.jobs.runs import upsert_snapshot, value_sources
+from eavshift.operators.audit import value_sources as sources_of_values
 from eavshift.operators.quality import unique_rows
 from eavshift.operators.resolve import matched_mappings
 from eavshift.operators.texttime import read_date, read_time
+from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.store import write_snapshot
-from eavshift.sources.tables import load_inputs
+from eavshift.sources.tables import MigrationInputs, load_inputs
 from eavshift.spec import PROFILE_SPEC
 from eavshift.workspace import new_run_folder
 
@@ -56,10 +58,14 @@ def legacy_archive(spark: SparkSession, folder: str, out: str | None = None) ->
     ``unknown_field``, ``no_column``, ``null_value``, ``migrated`` (a profile
     gets the row's value) and ``superseded``.
     """
-    inputs = load_inputs(spark, folder)
-    users = matched_mappings(inputs.id_map, inputs.profiles).select("legacy_id", F.lit(True).alias("_matched")).distinct()
+    inputs, out = load_inputs(spark, folder), out or new_run_folder(spark, "legacy_archive")
     names = inputs.fields.select("fieldid", "attribute")
-    used = value_sources(spark, folder).select("seq", F.lit(True).alias("_used")).distinct()
+    # what became of a row follows from its ids and whether it has a value, so its text is shuffled only once, for the result
+    bare = inputs.attributes.withColumn("value", F.when(F.col("value").isNotNull(), F.lit("")))
+    matched = matched_mappings(inputs.id_map, inputs.profiles)
+    reached = bare.select("legacy_id", "seq").join(matched, "legacy_id", "left_semi").select("seq", F.lit(True).alias("_matched")).distinct()
+    state = plan_backfill(MigrationInputs(inputs.id_map, bare, inputs.profiles, inputs.fields), "merge", "quarantine").state
+    used = sources_of_values(state).select("seq", F.lit(True).alias("_used")).distinct()
     outcome = (
         F.when(F.col("legacy_id").isNull(), "no_user")
         .when(F.col("_matched").isNull(), "no_profile")
@@ -69,10 +75,12 @@ def legacy_archive(spark: SparkSession, folder: str, out: str | None = None) ->
         .when(F.col("_used"), "migrated")
         .otherwise("superseded")
     )
-    rows = unique_rows(inputs.attributes)
-    told = rows.join(users, "legacy_id", "left").join(names, "fieldid", "left").join(used, "seq", "left").select(
-        "legacy_id", "fieldid", "value", "seq", "changed_at", outcome.alias("outcome"))
-    write_snapshot(told.where("outcome <> 'migrated'"), f"{out or new_run_folder(spark, 'legacy_archive')}/archive")
+    told = (
+        unique_rows(inputs.attributes).join(reached, "seq", "left").join(used, "seq", "left").join(names, "fieldid", "left")
+        .select("legacy_id", "fieldid", "value", "seq", "changed_at", outcome.alias("outcome"))
+    )
+    told = write_snapshot(told, f"{out}/outcomes")
+    write_snapshot(told.where("outcome <> 'migrated'"), f"{out}/archive")
     return told
 
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from eavshift.jobs.closing import typed_profiles, undo_migration
+import rows as R
+from eavshift.jobs.closing import legacy_archive, typed_profiles, undo_migration
 from eavshift.jobs.runs import upsert_snapshot
 from eavshift.operators.texttime import read_date, read_time
 from eavshift.sources.tables import load_inputs
@@ -46,6 +47,15 @@ def test_typed_table_has_the_rest_verbatim(spark, data_dir):
         assert joined.where(f"(p.{c} is not null and t.{c} is null) <> array_contains(unreadable, '{c}')").count() == 0
 
 
+def test_the_archive_is_worked_out_once(spark, tmp_path):
+    told = legacy_archive(spark, R.write_folder(spark, f"{tmp_path}/tables"), str(tmp_path))
+    plan = told._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan  # read back, not computed again
+    left = told.where("outcome <> 'migrated'")
+    archive = spark.read.parquet(f"{tmp_path}/archive").select(left.columns)
+    assert 0 < left.count() == archive.count() < told.count() and left.exceptAll(archive).count() == 0
+
+
 def test_undo_keeps_what_changed_since(spark, data_dir):
     before, migrated = load_inputs(spark, f"{data_dir}/odd").profiles, upsert_snapshot(spark, f"{data_dir}/odd")
     rows = lambda df: {r["userid"]: r.asDict() for r in df.select(*migrated.columns).collect()}
