@@ -9,6 +9,7 @@ import pytest
 import eavshift.plans.runs as P
 from eavshift.jobs import backfill as B
 from eavshift.jobs import runs as J
+from eavshift.operators.reshape import user_values
 from eavshift.sources.jdbc import bounds_query, id_map_subquery
 from eavshift.sources.store import ProgressLedger
 from eavshift.sources.tables import load_inputs
@@ -107,3 +108,19 @@ def test_the_progress_report_is_recorded_after_it_is_written(spark, odd, tmp_pat
     report = J.progress_ledger(spark, odd, out=str(tmp_path))
     ledger = ProgressLedger(spark, f"{tmp_path}/ledger").read()
     assert {r["batch_id"] for r in ledger.collect()} == {r["batch_id"] for r in report.collect()}
+
+
+def test_the_history_is_shuffled_once_to_meet_its_users(spark):
+    history = spark.createDataFrame(
+        [(1, "title", "old", 1), (1, "title", "new", 3), (1, "title", None, 5), (1, "gender", "x", 2), (2, "title", None, 4)],
+        "legacy_id long, attribute string, value string, seq long")
+    users = spark.createDataFrame([(1, "a"), (2, "b")], "legacy_id long, profile_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = user_values(history, ["title", "gender"]).join(users, "legacy_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # one for each table
+        assert sorted(map(tuple, joined.collect())) == [(1, "new", "x", "a"), (2, None, None, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
