@@ -17,7 +17,7 @@ from eavshift.operators.progress import key_range_batches, latest_per_job, ledge
 from eavshift.operators.replay import matches_up_to, replay_writes
 from eavshift.operators.reshape import records_of_both_modes
 from eavshift.operators.quality import decoded_rows, unique_rows
-from eavshift.operators.resolve import matched_mappings
+from eavshift.operators.resolve import in_small_parts, matched_mappings
 from eavshift.plans import runs as R
 from eavshift.plans.backfill import plan_backfill
 from eavshift.sources.store import ProgressLedger, write_snapshot
@@ -120,11 +120,11 @@ def migration_audit(spark: SparkSession, folder: str, snapshot: str | None = Non
 def migration_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of run totals: mappings, matches, attribute rows decoded or rejected, rewrites."""
     inputs = load_inputs(spark, folder)
-    rows = inputs.id_map.select("legacy_id", "profile_id", "username").distinct()
-    matched = matched_mappings(inputs.id_map, inputs.profiles)
-    per_user = A.rows_per_user(
-        inputs.attributes.join(matched.select("legacy_id"), "legacy_id", "left_semi"), inputs.fields
-    )
+    id_map = in_small_parts(inputs.id_map.select("legacy_id", "profile_id", "username"), "legacy_id", "profile_id")
+    rows = id_map.distinct()
+    matched = matched_mappings(id_map, inputs.profiles)
+    attributes = in_small_parts(inputs.attributes.select("legacy_id", "fieldid", "seq"), "legacy_id", "seq")
+    per_user = A.rows_per_user(attributes, inputs.fields).join(matched.select("legacy_id"), "legacy_id", "left_semi")
     audit = A.mapping_audit(matched, per_user)
     metrics = [
         ("map_rows", rows.agg(F.count(F.lit(1)))),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ATTRIBUTE_ROW = ("legacy_id", "fieldid", "value", "seq")
+ROWS_PER_TASK = 500_000
 
 
 def mapping_pairs(id_map: DataFrame) -> DataFrame:
@@ -34,6 +35,16 @@ def matched_mappings(id_map: DataFrame, profiles: DataFrame, key: str = "userid"
     return mapping_pairs(id_map).join(targets, "profile_id", "left_semi").select("legacy_id", "profile_id")
 
 
+def in_small_parts(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to as many tasks as keep each at about ROWS_PER_TASK.
+
+    A later grouping by these keys, or by more, then holds no more groups in
+    memory at once, however large the table or its files are.
+    """
+    least = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(least, rows.count() // ROWS_PER_TASK + 1), *keys)
+
+
 def distinct_rows(attributes: DataFrame, columns=ATTRIBUTE_ROW) -> DataFrame:
     """The attribute table with repeated deliveries collapsed to one row."""
     return attributes.select(*columns).distinct()

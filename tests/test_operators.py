@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eavshift.operators import resolve
 from eavshift.operators.graph import components
 from eavshift.operators.progress import running_sum, skip_first
 from eavshift.operators.replay import storage_position
@@ -89,3 +90,9 @@ def test_storage_position_follows_files_then_rows(spark, tmp_path):
     pq.write_table(pa.table({"v": ["z", "y"]}), folder / "part-1.parquet")
     got = {r["v"]: r["_pos"] for r in storage_position(spark.read.parquet(str(folder))).collect()}
     assert got == {"c": 0, "a": 1, "b": 2, "z": 3, "y": 4}
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(resolve, "ROWS_PER_TASK", 10)
+    parts = resolve.in_small_parts(spark.range(3000), "id")
+    assert parts.rdd.getNumPartitions() == 301 and parts.distinct().count() == 3000
