@@ -6,11 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eavshift.llm import decontaminate
+from eavshift.llm import backoff, decontaminate
 from eavshift.llm.backoff import BACKOFF, score_texts
 from eavshift.llm.decontaminate import find_leaks
 from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shingles, merge, resemblance
@@ -152,6 +153,13 @@ def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     assert got[4] == pytest.approx(2 * alone)
 
 
+def test_each_pair_is_counted_in_one_part_only():
+    hashes = np.random.RandomState(1).randint(0, 2**62, 4000).astype(np.uint64)
+    parts = [backoff._grams(hashes, np.array([0, 1000, 4000]), 2, part)[0] for part in range(backoff.PARTS)]
+    assert len(np.unique(np.concatenate(parts))) == sum(map(len, parts)) == 3998
+    assert max(map(len, parts)) < 1200
+
+
 def test_fingerprints_estimate_set_relations(spark):
     words = [f"w{i}" for i in range(3000)]
     a, b, part = " ".join(words[:2000]), " ".join(words[1000:]), " ".join(words[:500])
