@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from eavshift.llm.ngram_join import similar_groups
+from eavshift.llm.ngram_join import _repeated, similar_groups
 
 
 def _sets(rows, size):
@@ -62,3 +65,17 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted(map(tuple, similar_groups(df, 5, 80).collect()), key=str)
     assert got == sorted([(3, 3, 2), (3, 3, 2), (2, 3, 2), (None, 3, 2), (None, 0, None), (5, 0, 5)], key=str)
     assert similar_groups(df.limit(0)).count() == 0
+
+
+def test_counting_repeated_ngrams_takes_little_more_than_one_copy_of_them():
+    rnd = np.random.RandomState(5)
+    sets = [np.unique(np.r_[rnd.randint(0, 2000, 50), rnd.randint(0, 2**62, 5000)]).astype(np.uint64) for _ in range(200)]
+    counts = Counter(int(g) for s in sets for g in s)
+    tracemalloc.start()
+    for least in (2, 5):
+        grams, n = _repeated(sets, least)
+        assert dict(zip(grams.tolist(), n.tolist())) == {g: n for g, n in counts.items() if n >= least}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * sum(s.nbytes for s in sets)
+    assert [len(x) for x in _repeated([], 2)] == [0, 0]

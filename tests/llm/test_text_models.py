@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eavshift.llm import backoff, decontaminate
+from eavshift.llm import backoff, decontaminate, language
 from eavshift.llm.backoff import BACKOFF, score_texts
 from eavshift.llm.decontaminate import find_leaks
 from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shingles, merge, resemblance
 from eavshift.llm.language import identify_language, learn_languages
 from eavshift.llm.quality import fit_quality, measure, score_quality
+from eavshift.llm.text import chunks
 
 EN = "the and that with from this have were which their would there about could other".split()
 DE = "der und die nicht auch eine sich werden nach über könnte durch schon immer gegen".split()
@@ -119,6 +122,19 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert row["lang_pred"] == "en" and 0.5 < row["score"] < 0.75
 
 
+def test_tagging_many_texts_takes_bounded_memory():
+    rnd = random.Random(8)
+    model = language.fit_tagger([(_prose(rnd, words, 40), name) for words, name in ((EN, "en"), (DE, "de")) for _ in range(50)])
+    batch = pa.RecordBatch.from_pydict({"text": [_prose(rnd, EN, 200) for _ in range(1500)]})
+    tracemalloc.start()
+    for part in chunks(batch, "text", language.CHUNK):
+        words = language.Words.of(part["text"])
+        model.chances(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 << 20
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_backoff_scores_equal_a_plain_count(spark, order):
     rnd = random.Random(4)
