@@ -20,6 +20,7 @@ from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shin
 from eavshift.llm.language import identify_language, learn_languages
 from eavshift.llm.quality import fit_quality, measure, score_quality
 from eavshift.llm.text import chunks
+from eavshift.workspace import written
 
 EN = "the and that with from this have were which their would there about could other".split()
 DE = "der und die nicht auch eine sich werden nach über könnte durch schon immer gegen".split()
@@ -159,6 +160,19 @@ def test_backoff_scores_equal_a_plain_count(spark, order):
     assert score_texts(df.limit(0)).count() == 0
 
 
+def test_words_of_a_block_are_stored_in_few_values(spark, monkeypatch):
+    made = {}
+
+    def noted(df, name, **more):
+        made[name] = dict(df.dtypes)
+        return written(df, name, **more)
+
+    monkeypatch.setattr(backoff, "written", noted)
+    texts = spark.createDataFrame([(1, "the cat the cat"), (2, "the cat")], "doc_id long, text string")
+    assert score_texts(texts).count() == 2
+    assert [made["lm-blocks"][name] for name in ("known", "numbers", "first")] == ["binary"] * 3  # not a value for each word
+
+
 def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     # made-up words: 70,000 that occur twice, then a pair seen in two documents and one seen nowhere else
     filler = " ".join(f"w{i}" for i in range(70_000))
