@@ -71,3 +71,12 @@ def test_rows_without_id_and_a_column_of_any_name(spark):
     for name in "ab":
         of = [r for r in got if r["source"] == name]
         assert sum(r["taken"] for r in of) == pytest.approx(of[0]["target"], rel=0.05)
+
+
+def test_the_table_of_sources_needs_no_python_workers(spark, capsys):
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat('word ', int(id % 7)) as text", "if(id % 3 = 0, null, string(id % 3)) as source")
+    mixed = mix_sources(docs)
+    mixed.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert mixed.count() == 40
+    assert mix_sources(docs.limit(0)).count() == 0

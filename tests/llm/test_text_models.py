@@ -19,7 +19,7 @@ from eavshift.llm.decontaminate import find_leaks
 from eavshift.llm.fingerprint import add_fingerprint, containment, distinct_shingles, merge, resemblance
 from eavshift.llm.language import identify_language, learn_languages
 from eavshift.llm.quality import fit_quality, measure, score_quality
-from eavshift.llm.text import chunks
+from eavshift.llm.text import chunks, utf8, words
 from eavshift.workspace import written
 
 EN = "the and that with from this have were which their would there about could other".split()
@@ -136,6 +136,18 @@ def test_tagging_many_texts_takes_bounded_memory():
     assert peak < 48 << 20
 
 
+def test_hashing_words_takes_little_memory_and_does_not_depend_on_their_place():
+    texts = pa.array([" ".join(f"w{i * j % 5003}" for i in range(9000)) for j in range(1, 21)])
+    data, first = utf8(texts)
+    tracemalloc.start()
+    hashes, at = words(data, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 14 * len(data)
+    for i in (0, 7, 19):
+        assert (hashes[at[i]:at[i + 1]] == words(*utf8(texts[i:i + 1]))[0]).all()
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_backoff_scores_equal_a_plain_count(spark, order):
     rnd = random.Random(4)
