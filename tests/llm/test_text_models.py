@@ -185,6 +185,25 @@ def test_words_of_a_block_are_stored_in_few_values(spark, monkeypatch):
     assert [made["lm-blocks"][name] for name in ("known", "numbers", "first")] == ["binary"] * 3  # not a value for each word
 
 
+def test_blocks_and_ngrams_are_shuffled_once_each(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name, **more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name, **more)
+
+    monkeypatch.setattr(backoff, "written", noted)
+    texts = spark.createDataFrame([(1, "the cat the cat"), (2, "the cat")], "doc_id long, text string")
+    assert score_texts(texts).count() == 2
+    counted = 1 + backoff.PARTS  # single words, and the parts of the longer n-grams
+    assert sum(plan.count("Exchange ") for plan in plans) == counted + 2  # the blocks meet their totals
+
+
+def test_texts_without_words_score_nothing(spark):
+    empty = spark.createDataFrame([(1, None), (2, ""), (2, " ")], "doc_id long, text string")
+    assert sorted(map(tuple, score_texts(empty).collect())) == [(1, 0, 0.0, None), (2, 0, 0.0, None), (2, 0, 0.0, None)]
+
+
 def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     # made-up words: 70,000 that occur twice, then a pair seen in two documents and one seen nowhere else
     filler = " ".join(f"w{i}" for i in range(70_000))
