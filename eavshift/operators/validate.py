@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavshift.functions.columns import count_where, differs
@@ -64,30 +66,38 @@ def require_zero(report: DataFrame, columns: list[str], what: str) -> DataFrame:
     return report
 
 
+def digest(columns: Iterable[str]) -> Column:
+    """The SHA-256 of a row's ``columns``. It tells null from '', and one column's text from the next one's."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def compare_tables(before: DataFrame, after: DataFrame, rewritten: DataFrame,
                    spec: MigrationSpec = PROFILE_SPEC) -> DataFrame:
-    """One row comparing a table with its rewritten successor by key."""
+    """One row comparing a table with its rewritten successor by key.
+
+    Rows meet as digests, so the tables' texts are not shuffled.
+    """
     key = spec.key
-    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in spec.columns], F.lit(True).alias("_in_before"))
-    a = after.select(*[F.col(c).alias(f"_a_{c}") for c in spec.columns], F.lit(True).alias("_in_after"))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(
+            F.col(key).alias(f"_{name[0]}_{key}"), digest(spec.carried).alias(f"_{name[0]}_carried"),
+            digest(spec.columns).alias(f"_{name[0]}_all"), F.lit(True).alias(f"_in_{name}"))
+
+    b, a = side(before, "before"), side(after, "after")
     hit = rewritten.select(F.col(key).alias("_r_key"), F.lit(True).alias("_rewritten")).distinct()
     pairs = b.join(a, F.col(f"_b_{key}") == F.col(f"_a_{key}"), "full_outer").join(
         hit, F.coalesce(F.col(f"_b_{key}"), F.col(f"_a_{key}")) == F.col("_r_key"), "left"
     )
     both = F.col("_in_before").isNotNull() & F.col("_in_after").isNotNull()
-    carried = F.lit(False)
-    for c in spec.carried:
-        carried = carried | differs(F.col(f"_b_{c}"), F.col(f"_a_{c}"))
-    anything = F.lit(False)
-    for c in spec.columns:
-        anything = anything | differs(F.col(f"_b_{c}"), F.col(f"_a_{c}"))
     return pairs.agg(
         count_where(F.col("_in_before").isNotNull()).alias("rows_before"),
         count_where(F.col("_in_after").isNotNull()).alias("rows_after"),
         count_where(F.col("_in_after").isNull()).alias("keys_lost"),
         count_where(F.col("_in_before").isNull()).alias("keys_added"),
-        count_where(both & carried).alias("carried_changed"),
-        count_where(both & F.col("_rewritten").isNull() & anything).alias("untouched_changed"),
+        count_where(both & differs("_b_carried", "_a_carried")).alias("carried_changed"),
+        count_where(both & F.col("_rewritten").isNull() & differs("_b_all", "_a_all")).alias("untouched_changed"),
         F.count_distinct(F.col("_r_key")).alias("rewritten"),
     ).select(*[F.col(c).cast("bigint") for c in
                ["rows_before", "rows_after", "keys_lost", "keys_added", "carried_changed",

@@ -45,6 +45,30 @@ def test_broken_keys_stop_the_job(spark):
         require_zero(target_key_report(nulled), ["null_keys", "repeated_keys"], "key check")
 
 
+def test_verification_shuffles_no_texts_and_still_sees_every_change(spark):
+    stored = _profiles(spark)
+    none = stored.limit(0)
+    plan = compare_tables(stored, stored, none)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join FullOuter"):]
+    assert "sha2" in joined and "sha2" not in plan[:plan.index("Join FullOuter")]
+
+    def changes(before, after):
+        row = compare_tables(before, after, none).first()
+        return row["carried_changed"], row["untouched_changed"]
+
+    one = stored.where("userid = 'u1'")
+    named = lambda first, last: one.withColumns({"firstname": F.lit(first).cast("string"), "lastname": F.lit(last).cast("string")})
+    assert changes(stored, stored) == (0, 0)
+    assert changes(named(None, "a"), named("", "a")) == changes(named("a", None), named(None, "a")) == (1, 1)
+    assert changes(named("ab", "c"), named("a", "bc")) == changes(named("-", None), named(None, "-")) == (1, 1)
+    assert changes(one, one.withColumn("terms", F.lit(None).cast("boolean"))) == (1, 1)
+    assert changes(one, one.withColumn("gender", F.lit("x"))) == (0, 1)
+    twice = compare_tables(one.unionByName(one), one.unionByName(named("x", "y")), one).first()
+    assert tuple(twice) == (4, 4, 0, 0, 2, 0, 1)  # repeated keys meet each other
+    keyless = one.withColumn("userid", F.lit(None).cast("string"))
+    assert tuple(compare_tables(keyless, keyless, none).first()) == (1, 1, 1, 1, 0, 0, 0)
+
+
 def test_verification_catches_a_bad_upsert(spark):
     inputs = R.inputs(spark)
     records = plan_backfill(inputs, "merge").records
